@@ -51,3 +51,31 @@ def with_previous(
         ],
     )
     return out
+
+
+def with_running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bucket: Column,
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the running maximum of ``value`` per key in ``order`` (rows up to the current one).
+
+    Same bucketing as :func:`with_previous`: a local running maximum within
+    each (key, bucket) and the maximum of all earlier buckets, taken from a
+    small per-bucket summary.
+    """
+    keys = list(keys)
+    staged = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumn("_local_max", F.max(value).over(w))
+    summary = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, "_bucket", F.max("_bmax").over(wb).alias("_carry"))
+    joined = local.join(carried, [*keys, "_bucket"], "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.greatest(F.col("_local_max"), F.col("_carry")).alias(out),
+    )

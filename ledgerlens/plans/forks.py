@@ -7,6 +7,8 @@ that a typed, month-partitioned table can prune on.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,25 @@ def _in_range(start: int, end: int) -> F.Column:
     return (ts >= F.lit(start)) & (ts < F.lit(end))
 
 
+def _within(tx: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows with ``start <= block_timestamp < end``.
+
+    On an ingested table partitioned by ``month`` the same bounds also
+    restrict the month column, so only the months involved are read.
+    """
+    rows = tx.where(_in_range(start, end))
+    if "month" in tx.columns:
+        first = _dt.date(1970, 1, 1) + _dt.timedelta(days=start // SECONDS_PER_DAY)
+        last = _dt.date(1970, 1, 1) + _dt.timedelta(days=(end - 1) // SECONDS_PER_DAY)
+        rows = rows.where(F.col("month").between(F.lit(first.replace(day=1)), F.lit(last.replace(day=1))))
+    return rows
+
+
 def fork_daily_gas_price(tx: DataFrame, fork_date: str = FORK_DATE) -> DataFrame:
     """Mean gas price per UTC day of the fork month: ``day, avg_gas_price`` (unsorted)."""
     start, end = month_bounds(fork_date)
     return (
-        tx.where(F.col("gas_price").isNotNull() & _in_range(start, end))
+        _within(tx, start, end).where(F.col("gas_price").isNotNull())
         .groupBy(utc_day("block_timestamp").alias("day"))
         .agg(exact_mean(exact_sum("gas_price"), F.count(F.lit(1))).alias("avg_gas_price"))
     )
@@ -42,7 +58,7 @@ def _window(fork_date: str, days: int | None, before: bool) -> tuple[int, int]:
 
 def _ranked_means(tx: DataFrame, key: str, start: int, end: int, k: int) -> DataFrame:
     means = (
-        tx.where(F.col("value").isNotNull() & _in_range(start, end))
+        _within(tx, start, end).where(F.col("value").isNotNull())
         .groupBy(F.col(key).alias("address"))
         .agg(exact_mean(F.sum("value"), F.count(F.lit(1))).alias("avg_value"))
     )
@@ -75,7 +91,7 @@ def fork_gas_impact(tx: DataFrame, fork_date: str = FORK_DATE) -> DataFrame:
     fork = epoch_of(fork_date)
     period = F.when(F.col("block_timestamp") < F.lit(fork), F.lit("before")).otherwise(F.lit("after"))
     return (
-        tx.where(F.col("gas_price").isNotNull() & _in_range(start, end))
+        _within(tx, start, end).where(F.col("gas_price").isNotNull())
         .groupBy(period.alias("period"))
         .agg(F.count(F.lit(1)).alias("tx_count"), exact_sum("gas_price").alias("_s"))
         .select("period", "tx_count", exact_mean(F.col("_s"), F.col("tx_count")).alias("avg_gas_price"))

@@ -16,6 +16,10 @@ from __future__ import annotations
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
 
+# Exact sums become doubles through their decimal text, which DuckDB converts
+# with correct rounding, as Spark does for decimals.
+
+
 def _int(cell: str, typ: str = "BIGINT") -> str:
     t = f"trim({cell}, {_WS})"
     return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {typ}) END)"
@@ -124,7 +128,7 @@ SELECT {_month('block_timestamp')} AS month, count(*) AS tx_count
 FROM transactions WHERE block_timestamp IS NOT NULL GROUP BY 1"""
 
 MONTHLY_AVERAGE_VALUE = f"""
-SELECT {_month('block_timestamp')} AS month, CAST(sum(value) AS DOUBLE) / count(*) AS avg_value
+SELECT {_month('block_timestamp')} AS month, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*) AS avg_value
 FROM transactions WHERE block_timestamp IS NOT NULL AND value IS NOT NULL GROUP BY 1"""
 
 MONTHLY_VALUE_TOTAL = f"""
@@ -135,8 +139,8 @@ FROM transactions WHERE block_timestamp IS NOT NULL AND value IS NOT NULL GROUP
 DAILY_TRANSACTION_STATS = f"""
 SELECT {_day('block_timestamp')} AS day, count(*) AS tx_count,
        CAST(coalesce(sum(value), 0) AS DECIMAL(38,0)) AS total_value,
-       CAST(sum(value) AS DOUBLE) / count(value) AS avg_value,
-       CAST(sum(gas_price) AS DOUBLE) / count(gas_price) AS avg_gas_price
+       CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(value) AS avg_value,
+       CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) / count(gas_price) AS avg_gas_price
 FROM transactions WHERE block_timestamp IS NOT NULL GROUP BY 1"""
 
 _OCCURRENCES = """
@@ -270,7 +274,7 @@ SELECT from_address AS address, count(*) AS transfers, CAST(sum(value) AS DECIMA
 FROM transactions WHERE value IS NOT NULL AND from_address = to_address GROUP BY 1"""
 
 FORK_DAILY_GAS_PRICE = f"""
-SELECT {_day('block_timestamp')} AS day, CAST(sum(gas_price) AS DOUBLE) / count(*) AS avg_gas_price
+SELECT {_day('block_timestamp')} AS day, CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) / count(*) AS avg_gas_price
 FROM transactions WHERE gas_price IS NOT NULL AND block_timestamp >= 1506816000 AND block_timestamp < 1509494400
 GROUP BY 1"""
 
@@ -278,7 +282,7 @@ GROUP BY 1"""
 def _fork_ranking(key: str, start: int, end: int) -> str:
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_value DESC, address ASC NULLS LAST) AS INTEGER) AS rank, address, avg_value FROM (
-  SELECT {key} AS address, CAST(sum(value) AS DOUBLE) / count(*) AS avg_value FROM transactions
+  SELECT {key} AS address, CAST(CAST(sum(value) AS VARCHAR) AS DOUBLE) / count(*) AS avg_value FROM transactions
   WHERE value IS NOT NULL AND block_timestamp >= {start} AND block_timestamp < {end} GROUP BY 1
 ) ORDER BY rank LIMIT 10"""
 
@@ -290,16 +294,16 @@ FORK_TOP_RECEIVERS_2D = _fork_ranking("to_address", 1508112000, 1508284800)
 
 FORK_GAS_IMPACT = """
 SELECT CASE WHEN block_timestamp < 1508112000 THEN 'before' ELSE 'after' END AS period, count(*) AS tx_count,
-       CAST(sum(gas_price) AS DOUBLE) / count(*) AS avg_gas_price
+       CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) / count(*) AS avg_gas_price
 FROM transactions WHERE gas_price IS NOT NULL AND block_timestamp >= 1506816000 AND block_timestamp < 1509494400
 GROUP BY 1"""
 
 MONTHLY_GAS_PRICE = f"""
-SELECT {_month('block_timestamp')} AS month, CAST(sum(gas_price) AS DOUBLE) / count(*) AS avg_gas_price
+SELECT {_month('block_timestamp')} AS month, CAST(CAST(sum(gas_price) AS VARCHAR) AS DOUBLE) / count(*) AS avg_gas_price
 FROM transactions WHERE gas_price IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 MONTHLY_CONTRACT_COMPLEXITY = f"""
-SELECT month, CAST(sd // n AS DOUBLE) AS avg_difficulty, CAST(sg // n AS BIGINT) AS avg_gas_used FROM (
+SELECT month, CAST(CAST(sd // n AS VARCHAR) AS DOUBLE) AS avg_difficulty, CAST(sg // n AS BIGINT) AS avg_gas_used FROM (
   SELECT {_month('b.timestamp')} AS month, count(*) AS n,
          CAST(sum(b.difficulty) AS HUGEINT) AS sd, CAST(sum(b.gas_used) AS HUGEINT) AS sg
   FROM blocks b JOIN contracts c ON b.number = c.block_number
@@ -309,7 +313,7 @@ SELECT month, CAST(sd // n AS DOUBLE) AS avg_difficulty, CAST(sg // n AS BIGINT)
 
 GAS_PRICE_SEASONALITY = f"""
 SELECT CAST(month(m) AS INTEGER) AS month_of_year, count(DISTINCT year(m)) AS years, CAST(sum(c) AS BIGINT) AS tx_count,
-       CAST(sum(s) AS DOUBLE) / sum(c) AS avg_gas_price
+       CAST(CAST(sum(s) AS VARCHAR) AS DOUBLE) / sum(c) AS avg_gas_price
 FROM (SELECT {_month('block_timestamp')} AS m, count(*) AS c, sum(gas_price) AS s FROM transactions
       WHERE gas_price IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY 1)
 GROUP BY 1"""
@@ -340,15 +344,15 @@ FROM (
 ) GROUP BY day"""
 
 GAS_PRICE_MOVING_AVERAGE = f"""
-SELECT day, CAST(sum(c) OVER w AS BIGINT) AS window_count, CAST(sum(s) OVER w AS DOUBLE) / sum(c) OVER w AS avg_gas_price_7d
+SELECT day, CAST(sum(c) OVER w AS BIGINT) AS window_count, CAST(CAST(sum(s) OVER w AS VARCHAR) AS DOUBLE) / sum(c) OVER w AS avg_gas_price_7d
 FROM (SELECT {_day('block_timestamp')} AS day, count(*) AS c, sum(gas_price) AS s FROM transactions
       WHERE gas_price IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY 1)
 WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 
 MONTHLY_GAS_LIMIT = f"""
 SELECT {_month('timestamp')} AS month, count(*) AS blocks,
-       CAST(sum(gas_limit) AS DOUBLE) / count(*) AS avg_gas_limit,
-       CASE WHEN sum(gas_limit) <> 0 THEN CAST(sum(gas_used) AS DOUBLE) / CAST(sum(gas_limit) AS DOUBLE) END AS utilisation
+       CAST(CAST(sum(gas_limit) AS VARCHAR) AS DOUBLE) / count(*) AS avg_gas_limit,
+       CASE WHEN sum(gas_limit) <> 0 THEN CAST(CAST(sum(gas_used) AS VARCHAR) AS DOUBLE) / CAST(CAST(sum(gas_limit) AS VARCHAR) AS DOUBLE) END AS utilisation
 FROM blocks WHERE timestamp IS NOT NULL AND gas_limit IS NOT NULL AND gas_used IS NOT NULL GROUP BY 1"""
 
 _DISTINCT_STEPS = """
@@ -357,7 +361,7 @@ FROM (SELECT number, min(timestamp) AS ts FROM blocks WHERE number IS NOT NULL A
 
 BLOCK_INTERVAL_STATS = f"""
 SELECT {_month('timestamp')} AS month, count(*) AS steps,
-       CAST(sum(timestamp - prev_timestamp) AS DOUBLE) / CAST(sum(number - prev_number) AS DOUBLE) AS avg_block_seconds
+       CAST(CAST(sum(timestamp - prev_timestamp) AS VARCHAR) AS DOUBLE) / CAST(CAST(sum(number - prev_number) AS VARCHAR) AS DOUBLE) AS avg_block_seconds
 FROM ({_DISTINCT_STEPS}) WHERE prev_number IS NOT NULL GROUP BY 1"""
 
 BLOCK_TIME_ORDER_VIOLATIONS = f"""
@@ -366,8 +370,8 @@ WHERE prev_number IS NOT NULL AND timestamp < prev_timestamp"""
 
 MONTHLY_BLOCK_DIFFICULTY = f"""
 SELECT {_month('ts')} AS month, count(*) AS blocks,
-       CAST(sum(d) AS DOUBLE) / count(d) AS avg_difficulty,
-       CAST(sum(s) AS DOUBLE) / count(s) AS avg_size
+       CAST(CAST(sum(d) AS VARCHAR) AS DOUBLE) / count(d) AS avg_difficulty,
+       CAST(CAST(sum(s) AS VARCHAR) AS DOUBLE) / count(s) AS avg_size
 FROM (
   SELECT number, min(timestamp) AS ts,
          arg_min(difficulty, (timestamp, src_file, line_no)) AS d, arg_min(size, (timestamp, src_file, line_no)) AS s
@@ -612,6 +616,11 @@ REFERENCE_SQL: dict[str, str] = {
 }
 
 
+# Reports whose doubles come from floating-point aggregates (correlation,
+# regression) that may differ between engines in the last digits.
+FLOATING_AGGREGATES = {"complexity_gas_correlation", "gas_price_trend_fit"}
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for report ``name``: parsed views, then its body."""
     body = REFERENCE_SQL[name].strip()
