@@ -2,11 +2,12 @@
 
 Export files carry no quoting and no escaping: a line is split at every comma
 and empty pieces are kept.  A numeric cell counts only when, after removing
-surrounding ASCII white space (carriage returns included), it is an optional
-sign followed by ASCII digits.  ``1e3``, ``1.0``, ``NaN`` and empty cells are
-NULL, and so is any number that does not fit its type.  The regular-expression
-guard matters: Spark's own ``try_cast`` would accept ``1.5`` or non-ASCII
-digits for a decimal target.
+surrounding white space (blanks, tabs, carriage returns and other control
+characters), it is an optional sign followed by ASCII digits.  ``1e3``,
+``1.0``, ``NaN`` and empty cells are NULL, and so is any number that does not
+fit its type.  Numbers are parsed with Spark's ANSI ``try_cast`` so they stay
+in generated code; amounts get extra byte checks because a decimal cast alone
+would accept ``1.5`` or non-ASCII digits.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ WHITESPACE = " \t\n\r\f\x0b"
 MIN_EPOCH = -62135596800
 MAX_EPOCH = 253402300799
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
 AMOUNT_TYPE = "decimal(38,0)"
 
 
@@ -42,20 +41,36 @@ def stripped(cell: Column) -> Column:
     return F.trim(cell, F.lit(WHITESPACE))
 
 
-def strict_integer(cell: Column, dtype: str = "bigint") -> Column:
-    """Parse a signed ASCII integer into ``dtype``; NULL when it does not parse or fit."""
-    text = stripped(cell)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
+def strict_integer(cell: Column) -> Column:
+    """Parse a signed ASCII integer cell as ``bigint``; NULL when it does not parse or fit.
+
+    ``try_cast`` to an integral type follows ANSI rules: it accepts an
+    optional sign and ASCII digits surrounded by blanks or control
+    characters, and returns NULL for fractions, exponents, other digits and
+    overflow.  It runs inside generated code with no regular expression.
+    """
+    return cell.try_cast("bigint")
 
 
 def strict_amount(cell: Column) -> Column:
-    """Parse an amount in wei as ``decimal(38,0)``; NULL beyond 38 digits."""
-    return strict_integer(cell, AMOUNT_TYPE)
+    """Parse an integer amount in wei as ``decimal(38,0)``; NULL beyond 38 digits.
+
+    A decimal cast would also accept ``1.5`` (rounded), ``1e3`` and non-ASCII
+    digits, so those are ruled out first with cheap byte checks: no ``.``, no
+    exponent marker and only single-byte characters.
+    """
+    plain = (
+        ~cell.contains(".")
+        & ~cell.contains("e")
+        & ~cell.contains("E")
+        & (F.length(cell) == F.octet_length(cell))
+    )
+    return F.when(plain, cell.try_cast(AMOUNT_TYPE))
 
 
 def strict_epoch(cell: Column) -> Column:
     """Parse epoch seconds; NULL outside the years 1 to 9999."""
-    value = strict_integer(cell, "bigint")
+    value = strict_integer(cell)
     return F.when(value.between(MIN_EPOCH, MAX_EPOCH), value)
 
 

@@ -15,13 +15,16 @@ from __future__ import annotations
 # form feed, vertical tab.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
+# Blanks and control characters trimmed around numeric cells (codes 1 to 32).
+_BLANKS = " || ".join(f"chr({i})" for i in range(1, 33))
+
 
 # Exact sums become doubles through their decimal text, which DuckDB converts
 # with correct rounding, as Spark does for decimals.
 
 
 def _int(cell: str, typ: str = "BIGINT") -> str:
-    t = f"trim({cell}, {_WS})"
+    t = f"trim({cell}, {_BLANKS})"
     return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {typ}) END)"
 
 

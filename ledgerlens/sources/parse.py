@@ -50,10 +50,21 @@ CONTRACT_COLUMNS = [
 ]
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+def typed_lines(lines: DataFrame, width: int, cells, *keep: str) -> DataFrame:
+    """Typed cells of lines with exactly ``width`` fields, each line split and parsed once.
+
+    The cells are produced by an ``inline`` generator over the split line.
+    Predicates on typed columns cannot be pushed below a generator, so a
+    later filter such as ``block_timestamp IS NOT NULL`` is applied to the
+    parsed row instead of being inlined into the scan, where it would parse
+    the line a second time.
+    """
+    split = lines.select(*keep, split_fields("line").alias("f"))
+    row = F.struct(F.size("f").alias("_width"), *cells(F.col("f")))
     return (
-        lines.select("src_file", "line_no", split_fields("line").alias("f"))
-        .where(F.size("f") == width)
+        split.select(*keep, F.inline(F.array(row)))
+        .where(F.col("_width") == width)
+        .drop("_width")
     )
 
 
@@ -98,17 +109,17 @@ def contract_cells(f: Column) -> list[Column]:
 
 def transactions_from_lines(lines: DataFrame) -> DataFrame:
     """Typed transaction rows from lines that are already current."""
-    return _with_fields(lines, TRANSACTION_FIELDS).select("src_file", "line_no", *transaction_cells(F.col("f")))
+    return typed_lines(lines, TRANSACTION_FIELDS, transaction_cells, "src_file", "line_no")
 
 
 def blocks_from_lines(lines: DataFrame) -> DataFrame:
     """Typed block rows from lines that are already current."""
-    return _with_fields(lines, BLOCK_FIELDS).select("src_file", "line_no", *block_cells(F.col("f")))
+    return typed_lines(lines, BLOCK_FIELDS, block_cells, "src_file", "line_no")
 
 
 def contracts_from_lines(lines: DataFrame) -> DataFrame:
     """Typed contract rows from lines that are already current."""
-    return _with_fields(lines, CONTRACT_FIELDS).select("src_file", "line_no", *contract_cells(F.col("f")))
+    return typed_lines(lines, CONTRACT_FIELDS, contract_cells, "src_file", "line_no")
 
 
 def parse_transactions(lines: DataFrame) -> DataFrame:

@@ -27,12 +27,16 @@ from ledgerlens.sources.parse import (
     TRANSACTION_FIELDS,
     contract_cells,
     transaction_cells,
+    typed_lines,
 )
 from ledgerlens.sources.sinks import write_table
 from ledgerlens.streaming.landings import LandingStream
 
 KEYS = ["src_file", "landed_at"]
-ZERO = F.lit(0).cast("decimal(38,0)")
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(38,0)")
 
 
 def _split(batch_lines: DataFrame) -> DataFrame:
@@ -41,10 +45,7 @@ def _split(batch_lines: DataFrame) -> DataFrame:
 
 def landing_transactions(batch_lines: DataFrame) -> DataFrame:
     """Typed transactions of a batch, keeping ``landed_at``."""
-    s = _split(batch_lines)
-    return s.where(F.size("f") == TRANSACTION_FIELDS).select(
-        "src_file", "landed_at", "line_no", *transaction_cells(F.col("f"))
-    )
+    return typed_lines(batch_lines, TRANSACTION_FIELDS, transaction_cells, "src_file", "landed_at", "line_no")
 
 
 # Ingest ------------------------------------------------------------------
@@ -118,7 +119,7 @@ def stream_monthly_transaction_count(
 def _hourly_partial(batch_lines: DataFrame) -> DataFrame:
     tx = landing_transactions(batch_lines).where(F.col("block_timestamp").isNotNull())
     return tx.groupBy(*KEYS, utc_hour_start("block_timestamp").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("c"), F.coalesce(F.sum("value"), ZERO).alias("v")
+        F.count(F.lit(1)).alias("c"), F.coalesce(F.sum("value"), _zero()).alias("v")
     )
 
 
@@ -155,8 +156,8 @@ def stream_daily_gas_price(
 def _flows_partial(batch_lines: DataFrame) -> DataFrame:
     legs = transfer_legs(landing_transactions(batch_lines), "landed_at")
     return legs.groupBy(*KEYS, "address").agg(
-        F.coalesce(F.sum(F.when(F.col("direction") == IN, F.col("value"))), ZERO).alias("received"),
-        F.coalesce(F.sum(F.when(F.col("direction") == OUT, F.col("value"))), ZERO).alias("sent"),
+        F.coalesce(F.sum(F.when(F.col("direction") == IN, F.col("value"))), _zero()).alias("received"),
+        F.coalesce(F.sum(F.when(F.col("direction") == OUT, F.col("value"))), _zero()).alias("sent"),
         F.count_if(F.col("direction") == IN).alias("legs_in"),
         F.count_if(F.col("direction") == OUT).alias("legs_out"),
     )
