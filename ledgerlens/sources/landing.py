@@ -26,16 +26,10 @@ LINE_COLUMNS = ["src_file", "line_no", "landed_at", "line"]
 def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one landed line table, ``<folder>/<table>.parquet``.
 
-    Parsing text is the costly step of every report, and a scan gets one
-    task per Parquet row group.  A table with fewer row groups than the
-    cluster has cores is spread evenly over all cores first; a large table
-    already has far more splits than cores and is read as it is.
+    Lines are parsed where they are read: the scan splits the table by
+    Parquet row groups and no raw text is shuffled.
     """
-    lines = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).select(*LINE_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    return spark.read.parquet(os.path.join(folder, f"{table}.parquet")).select(*LINE_COLUMNS)
 
 
 def landings(lines: DataFrame) -> DataFrame:
