@@ -552,6 +552,29 @@ SELECT year, rank, address, round_trips FROM (
 ) WHERE rank <= 10"""
 
 
+ADDRESS_ACTIVITY_SESSIONS = """
+WITH per_ts AS (
+  SELECT from_address AS address, block_timestamp AS ts, count(*) AS c, sum(value) AS s
+  FROM transactions WHERE block_timestamp IS NOT NULL GROUP BY 1, 2
+),
+marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY address ORDER BY ts) IS NULL
+                   OR ts - lag(ts) OVER (PARTITION BY address ORDER BY ts) > 86400 THEN ts END AS start_here
+  FROM per_ts
+),
+tagged AS (
+  SELECT *, max(start_here) OVER (PARTITION BY address ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session_start
+  FROM marked
+)
+SELECT address, session_start, max(ts) AS session_end, CAST(sum(c) AS BIGINT) AS tx_count,
+       CAST(coalesce(sum(s), 0) AS DECIMAL(38,0)) AS total_value
+FROM tagged GROUP BY address, session_start"""
+
+HEAVY_HITTER_RECEIVERS = """
+SELECT to_address AS address, count(*) AS est_count FROM transactions
+WHERE to_address IS NOT NULL GROUP BY 1
+HAVING CAST(count(*) AS DOUBLE) >= (SELECT CAST(count(*) AS DOUBLE) FROM transactions WHERE to_address IS NOT NULL) * 0.01"""
+
 # Statements by report name.
 REFERENCE_SQL: dict[str, str] = {
     "parse_transactions": PARSE_TRANSACTIONS,
@@ -616,6 +639,8 @@ REFERENCE_SQL: dict[str, str] = {
     "contract_report_lines": CONTRACT_REPORT_LINES,
     "wash_suspect_report_lines": WASH_SUSPECT_REPORT_LINES,
     "key_value_export": KEY_VALUE_EXPORT,
+    "address_activity_sessions": ADDRESS_ACTIVITY_SESSIONS,
+    "heavy_hitter_receivers": HEAVY_HITTER_RECEIVERS,
 }
 
 
