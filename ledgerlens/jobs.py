@@ -507,3 +507,9 @@ def contract_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The contract registry, upserted from contract landings."""
     state = output_dir(spark, "contract_registry_merge", folder)
     return incremental.contract_registry_merge(spark, read_lines(spark, folder, CONTRACTS), state)
+
+
+def address_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses clustered by activity profile."""
+    f = LedgerFolder(spark, folder)
+    return behavior.address_behavior_clusters(f.transactions, f.contracts)

@@ -51,3 +51,71 @@ def heavy_hitter_receivers(tx: DataFrame, share: float = 0.01) -> DataFrame:
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy(F.col("to_address").alias("address")).agg(F.count(F.lit(1)).alias("est_count"))
     return counts.where(F.col("est_count").cast("double") >= total.cast("double") * F.lit(float(share)))
+
+
+def address_features(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Activity profile per address from real transfers and contract listings.
+
+    Columns: ``address``, transfer counts in and out, log-scaled value in and
+    out, distinct counterparties, active days, the share of value received
+    and whether the address is a listed contract.  Built from two grouped
+    aggregations with map-side combining and one join with the distinct
+    contract addresses.
+    """
+    from ledgerlens.operators.legs import IN, transfer_legs
+
+    legs = transfer_legs(tx)
+    zero = F.lit(0).cast("decimal(38,0)")
+    per = legs.groupBy("address").agg(
+        F.count_if(F.col("direction") == IN).alias("legs_in"),
+        F.count_if(F.col("direction") != IN).alias("legs_out"),
+        F.coalesce(F.sum(F.when(F.col("direction") == IN, F.col("value"))), zero).alias("received"),
+        F.coalesce(F.sum(F.when(F.col("direction") != IN, F.col("value"))), zero).alias("sent"),
+        F.approx_count_distinct("counterparty", 0.02).alias("counterparties"),
+        F.approx_count_distinct(F.floor(F.col("block_timestamp") / 86400), 0.02).alias("active_days"),
+    )
+    known = contracts.select("address").distinct().withColumn("is_contract", F.lit(1.0))
+    total = F.col("received").cast("double") + F.col("sent").cast("double")
+    return per.join(known, "address", "left").select(
+        "address",
+        F.log1p(F.col("legs_in").cast("double")).alias("log_legs_in"),
+        F.log1p(F.col("legs_out").cast("double")).alias("log_legs_out"),
+        F.log1p(F.col("received").cast("double") / 1e18).alias("log_received"),
+        F.log1p(F.col("sent").cast("double") / 1e18).alias("log_sent"),
+        F.log1p(F.col("counterparties").cast("double")).alias("log_counterparties"),
+        F.log1p(F.col("active_days").cast("double")).alias("log_active_days"),
+        F.when(total > 0, F.col("received").cast("double") / total).otherwise(F.lit(0.5)).alias("received_share"),
+        F.coalesce(F.col("is_contract"), F.lit(0.0)).alias("is_contract"),
+    )
+
+
+FEATURES = [
+    "log_legs_in", "log_legs_out", "log_received", "log_sent",
+    "log_counterparties", "log_active_days", "received_share", "is_contract",
+]
+
+
+def address_behavior_clusters(tx: DataFrame, contracts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster addresses by activity profile with distributed k-means.
+
+    Features are standardised, then Spark ML's k-means (k-means|| start)
+    assigns each address a ``cluster``; clusters are numbered by size,
+    largest first, so exchanges and busy contracts fall in the small, heavy
+    clusters and ordinary users in the large ones.  Columns: ``address,
+    cluster`` and the features.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.sql import Window
+
+    feats = address_features(tx, contracts).checkpoint()
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+        KMeans(featuresCol="_x", predictionCol="_c", k=k, seed=seed, maxIter=30),
+    ])
+    scored = pipeline.fit(feats).transform(feats).drop("_raw", "_x")
+    sizes = scored.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"))
+    order = sizes.select("_c", (F.row_number().over(Window.orderBy(F.desc("_n"), "_c")) - 1).alias("cluster"))
+    return scored.join(F.broadcast(order), "_c").select("address", F.col("cluster").cast("int"), *FEATURES)

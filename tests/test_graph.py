@@ -46,3 +46,16 @@ def test_pagerank_fixed_point(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for a in nodes:
         assert abs(got[a] - r[idx[a]]) < 1e-9
+
+
+def test_behavior_clusters_cover_every_address(spark):
+    from ledgerlens.plans import behavior
+    from ledgerlens.sources.parse import parse_contracts
+
+    tx = _tx(spark)
+    con = parse_contracts(line_table(spark, "contracts/g.csv", ["0xb,true,false,1,x"]))
+    got = behavior.address_behavior_clusters(tx, con, k=2).collect()
+    legs_addresses = {a for a, b in EDGES} | {b for a, b in EDGES}
+    assert {r.address for r in got} == legs_addresses
+    assert {r.cluster for r in got} <= {0, 1}
+    assert [r.is_contract for r in got if r.address == "0xb"] == [1.0]
