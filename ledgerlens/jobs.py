@@ -443,69 +443,69 @@ def _folder_key(folder: str) -> str:
     return re.sub(r"[^A-Za-z0-9._-]+", "_", path) or "root"
 
 
-def output_dir(spark: SparkSession, job: str, folder: str) -> str:
+def _output_dir(spark: SparkSession, job: str, folder: str) -> str:
     """Where ``job`` writes for input ``folder``: under the shared checkpoint folder."""
     return work_dir(spark, job, _folder_key(folder))
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed, month-partitioned transaction table and its quarantine; return the table."""
-    out = output_dir(spark, "ingest_transactions", folder)
+    out = _output_dir(spark, "ingest_transactions", folder)
     return ingest("transactions", read_lines(spark, folder, TRANSACTIONS), out)
 
 
 def ingest_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed, month-partitioned block table and its quarantine; return the table."""
-    out = output_dir(spark, "ingest_blocks", folder)
+    out = _output_dir(spark, "ingest_blocks", folder)
     return ingest("blocks", read_lines(spark, folder, BLOCKS), out)
 
 
 def ingest_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed contract table and its quarantine; return the table."""
-    out = output_dir(spark, "ingest_contracts", folder)
+    out = _output_dir(spark, "ingest_contracts", folder)
     return ingest("contracts", read_lines(spark, folder, CONTRACTS), out)
 
 
 def run_reference_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ten original reports; return each output's name and row count."""
-    out = output_dir(spark, "run_reference_reports", folder)
+    out = _output_dir(spark, "run_reference_reports", folder)
     return batch_reports.run_reference_reports(spark, folder, out)
 
 
 def incremental_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest transaction landings in landing order, resuming where the last run stopped."""
-    state = output_dir(spark, "incremental_ingest_transactions", folder)
+    state = _output_dir(spark, "incremental_ingest_transactions", folder)
     table, _ = incremental.incremental_ingest_transactions(spark, read_lines(spark, folder, TRANSACTIONS), state)
     return table
 
 
 def stream_monthly_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly transaction counts kept current from the landing stream."""
-    state = output_dir(spark, "stream_monthly_transaction_count", folder)
+    state = _output_dir(spark, "stream_monthly_transaction_count", folder)
     return incremental.stream_monthly_transaction_count(spark, read_lines(spark, folder, TRANSACTIONS), state)
 
 
 def stream_hourly_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly transaction counts and value totals from the landing stream."""
-    state = output_dir(spark, "stream_hourly_transaction_count", folder)
+    state = _output_dir(spark, "stream_hourly_transaction_count", folder)
     return incremental.stream_hourly_transaction_count(spark, read_lines(spark, folder, TRANSACTIONS), state)
 
 
 def stream_daily_gas_price(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean gas price from the landing stream."""
-    state = output_dir(spark, "stream_daily_gas_price", folder)
+    state = _output_dir(spark, "stream_daily_gas_price", folder)
     return incremental.stream_daily_gas_price(spark, read_lines(spark, folder, TRANSACTIONS), state)
 
 
 def stream_address_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-address flows kept current from the landing stream."""
-    state = output_dir(spark, "stream_address_flows", folder)
+    state = _output_dir(spark, "stream_address_flows", folder)
     return incremental.stream_address_flows(spark, read_lines(spark, folder, TRANSACTIONS), state)
 
 
 def contract_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The contract registry, upserted from contract landings."""
-    state = output_dir(spark, "contract_registry_merge", folder)
+    state = _output_dir(spark, "contract_registry_merge", folder)
     return incremental.contract_registry_merge(spark, read_lines(spark, folder, CONTRACTS), state)
 
 
