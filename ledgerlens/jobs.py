@@ -467,7 +467,7 @@ def ingest_contracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reference_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ten original reports; return each output's name and row count."""
+    """Write the ten core reports; return each output's name and row count."""
     out = _output_dir(spark, "run_reference_reports", folder)
     return batch_reports.run_reference_reports(spark, folder, out)
 

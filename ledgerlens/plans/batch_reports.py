@@ -1,4 +1,4 @@
-"""Run the ten original ledger reports over a folder and write each result.
+"""Run the ten core ledger reports over a folder and write each result.
 
 The folder's three line tables are each parsed once, by ingesting them into
 typed tables; every report then reads the typed tables, and each result is

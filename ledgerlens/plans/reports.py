@@ -1,4 +1,4 @@
-"""Text forms of the results, as the original batch jobs print or write them."""
+"""Text forms of the results, in the plain text layouts the batch reports print or write."""
 
 from __future__ import annotations
 
