@@ -197,6 +197,7 @@ def mix_sources(placed: DataFrame, sources: DataFrame, *, block_words: int = BLO
     words = F.least(F.col("n").cast("bigint"), F.col("block") * block_words + F.col("block_words") - F.col("start") - F.col("skip"))
     mixed = parts.join(drawn, ["key", "block"]).withColumn("words", words).where("words > 0")
     if "text" in placed.columns:
-        first_words = F.regexp_extract("text", F.concat(F.lit(rf"^(?:{WORD}[\x20\x09-\x0D]*){{"), F.col("words").cast("string"), F.lit("}")), 0)
+        pattern = F.concat(F.lit(rf"^[\x20\x09-\x0D]*(?:{WORD}[\x20\x09-\x0D]*){{"), F.col("words").cast("string"), F.lit("}"))
+        first_words = F.call_function("regexp_extract", F.col("text"), pattern, F.lit(0))
         mixed = mixed.withColumn("text", F.when(F.col("words") < F.col("n"), first_words).otherwise(F.col("text")))
     return mixed.select("shard", "draw", "key", "row", "doc_id", "skip", "words", *(["text"] if "text" in placed.columns else []))
