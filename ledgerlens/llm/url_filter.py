@@ -13,11 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_BITS = 64
-BITS_PER_RULE = 16
-MAX_WORDS = 1 << 17  # the filter never exceeds 1 MB, however long the list
-PROBES = 4
-
+from ledgerlens.llm.bloom import may_contain
 
 def url_host(url: Column) -> Column:
     """From behind the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; empty without ``://``."""
@@ -30,28 +26,6 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _mask(key: Column) -> Column:
-    """The bits of a key within its 64-bit word."""
-    mask = F.lit(0).cast("bigint")
-    for probe in range(PROBES):
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(F.xxhash64(key, F.lit("bits")), 6 * probe).bitwiseAND(F.lit(63)).cast("int")))
-    return mask
-
-
-def bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """A one-row table ``words`` with the 64-bit words of a blocked Bloom filter, and their number.
-
-    All bits of a key lie in one word, so a test reads a single number.
-    """
-    needed = -(-keys.count() * BITS_PER_RULE // WORD_BITS)
-    words = min(MAX_WORDS, max(1, needed))
-    filled = keys.groupBy(F.pmod(F.xxhash64(key), F.lit(words)).cast("int").alias("word")).agg(F.bit_or(_mask(F.col(key))).alias("bits"))
-    places = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
-    return filled.agg(places.alias("filled")).select(
-        F.transform(F.sequence(F.lit(0), F.lit(words - 1)), lambda i: F.coalesce(F.element_at("filled", i), F.lit(0).cast("bigint"))).alias("words")
-    ), words
-
-
 def _candidates(host: Column, path: Column, lengths: list[int]) -> Column:
     """All ``host/path`` strings that a rule for this URL could have."""
     labels = F.split(host, r"\.")
@@ -72,10 +46,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, otherwise: str = "allow")
     listed = rules.where(F.col("host").isNotNull() & F.col("path").isNotNull()).select(F.concat("host", "path").alias("candidate"), F.length("path").alias("n"), "verdict")
     listed = listed.groupBy("candidate").agg(F.max("verdict").alias("verdict"), F.max("n").alias("n"))
     lengths = [row["n"] for row in listed.select("n").distinct().collect()]  # at most one for each possible path length
-    words, count = bloom_filter(listed, "candidate")
     candidate = F.col("candidate")
-    word = F.element_at(words.scalar(), F.pmod(F.xxhash64(candidate), F.lit(count)).cast("int") + 1)
-    may_be_listed = word.bitwiseAND(_mask(candidate)) == _mask(candidate)
+    may_be_listed = may_contain(listed, "candidate", candidate)
 
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     page = F.struct(*[F.col(c) for c in kept], url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
