@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat_format, decontamination, mixing, near_duplicates, pseudonyms, quality_classifier, repetition, toxicity, url_filter
+from ledgerlens.llm import chat_format, decontamination, mixing, near_duplicates, pseudonyms, quality_classifier, repeated_passages, repetition, toxicity, url_filter
 from ledgerlens.llm.labels import held_out
 
 QUALITY_THRESHOLD = 0.3
@@ -56,6 +56,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.evidence", "t.cosine")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones.
+
+    ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, lengths in bytes.
+    """
+    cut = repeated_passages.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.col("n_removed").cast("bigint").alias("n_removed"),
+        F.col("n_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document: ``doc_id, class_id, kept``; the smallest id of a class is kept."""
     classes = near_duplicates.near_duplicate_classes(read(spark, folder, "documents"))
