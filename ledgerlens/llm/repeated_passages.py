@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.bloom import may_contain
 from ledgerlens.llm.copies import first_copies, id_key, text_key
 from ledgerlens.llm.hashing import span_hashes
-from ledgerlens.llm.suffix_array import covered, enhanced_suffix_array
+from ledgerlens.llm.suffix_array import covered, enhanced_suffix_array, stretches
 from ledgerlens.session import checkpoint_dir
 
 MIN_BYTES = 50
@@ -138,7 +138,11 @@ _FOUND = "part bigint, owner bigint, id bigint, start int, size int, anchor bigi
 
 
 def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int) -> DataFrame:
-    """Runs with shared anchors.  ``run`` is NULL where an earlier document of the same group of texts has an equal one."""
+    """Runs with shared anchors, by group of anchors.
+
+    Where an earlier document of the same group of texts has an equal run, the
+    stretch is known to be repeated: its ``run`` is NULL and its group negative.
+    """
 
     def cut(key: tuple, table: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         anchors = np.frombuffer(b"".join(known["anchors"]), dtype=np.uint64)
@@ -153,24 +157,34 @@ def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int) -> DataFram
                 continue
             data, (start, count, anchor) = _deal(text)
             raw = data.tobytes()
+            repeated = []
             for i in np.flatnonzero(np.isin(anchor, mine)):
                 first, size = int(start[i]), int(count[i]) + MIN_BYTES - 1
                 run = raw[first : first + size]
-                repeats = seen.setdefault(run, text_id) < text_id
-                rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, size, int(anchor[i].view(np.int64)), None if repeats else run))
+                if seen.setdefault(run, text_id) < text_id:
+                    repeated.append((first, size))
+                else:
+                    rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, size, int(anchor[i].view(np.int64)), run))
+            if repeated:
+                begins, ends = stretches(covered(*np.array(repeated).T, len(data)))
+                rows += [(-1 - owner % groups, owner, text_id, int(b), int(e - b), 0, None) for b, e in zip(begins, ends, strict=True)]
         return pd.DataFrame(rows, columns=["part", "owner", "id", "start", "size", "anchor", "run"])
 
     return texts.select("owner", "id", "text", F.pmod("owner", F.lit(groups)).alias("part")).groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(cut, _FOUND)
 
 
-def _repeats_in_group(table: pd.DataFrame) -> pd.DataFrame:
+def _repeats_in_group(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
     """Maximal repeats among the runs of a group: ``owner, id, start, size``, one row for each later occurrence."""
     columns = ["owner", "id", "start", "size"]
+    if key[0] < 0:
+        return table[columns]
     least = table["id"].groupby(table["run"]).transform("min")
     whole = table[table["id"] > least][columns]
-    # Equal runs are settled.  The suffix array sees each different run of the first document, if its anchor has others.
+    # Equal runs are settled.  Of those left, only runs that share a string with another one need a suffix array.
     rest = table[table["id"] == least]
     rest = rest[rest["anchor"].duplicated(keep=False)]
+    if not rest.empty:
+        rest = rest[_share_strings(rest["run"], rest["size"].to_numpy())]
     if rest.empty:
         return whole
     sizes = rest["size"].to_numpy()
@@ -183,14 +197,32 @@ def _repeats_in_group(table: pd.DataFrame) -> pd.DataFrame:
     order, lcp = enhanced_suffix_array(text)
     run_of = np.repeat(np.arange(len(sizes)), sizes + 1)
     ids, owners, starts = (rest[c].to_numpy() for c in ("id", "owner", "start"))
-    parts = [whole]
+    runs, places, lengths = [], [], []
     for length, low, high in maximal_repeats(order, lcp, before, MIN_BYTES):
         at = order[low : high + 1]
-        run = run_of[at]
-        later = ids[run] > ids[run].min()
-        run, at = run[later], at[later]
-        parts.append(pd.DataFrame({"owner": owners[run], "id": ids[run], "start": starts[run] + at - begins[run], "size": length}))
-    return pd.concat(parts, ignore_index=True)[columns]
+        later = at[ids[run_of[at]] > ids[run_of[at]].min()]
+        runs.append(run_of[later])
+        places.append(later)
+        lengths.append(np.full(len(later), length))
+    if not runs:
+        return whole
+    run, at = np.concatenate(runs), np.concatenate(places)
+    partly = pd.DataFrame({"owner": owners[run], "id": ids[run], "start": starts[run] + at - begins[run], "size": np.concatenate(lengths)})
+    return pd.concat([whole, partly], ignore_index=True)
+
+
+def _share_strings(runs: pd.Series, sizes: np.ndarray) -> np.ndarray:
+    """Which runs hold a string of ``MIN_BYTES`` whose hash occurs more than once."""
+    data = np.frombuffer(b"".join(runs), dtype=np.uint8)
+    counts = sizes - MIN_BYTES + 1
+    run = np.repeat(np.arange(len(sizes)), counts)
+    start = np.arange(counts.sum()) + run * (MIN_BYTES - 1)
+    strings = span_hashes(data, start, start + MIN_BYTES)
+    by = np.argsort(strings)
+    same = strings[by][1:] == strings[by][:-1]
+    shares = np.zeros(len(sizes), dtype=bool)
+    shares[run[by[np.append(same, False) | np.append(False, same)]]] = True
+    return shares
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -206,10 +238,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     groups = max(8, (keys.agg(F.sum("n")).first()[0] or 0) // GROUP_BYTES)
     owner = F.xxhash64("text_key").alias("owner")
     texts = first_copies(docs, keys.where("copies > 1").select("text_key", "id")).select("id", "text", owner)
-    runs = _runs_of_texts(texts, _shared_anchors(texts, groups), groups).checkpoint()
-    known = runs.where("run is null").select("owner", "id", "start", "size")
-    found = runs.where("run is not null").groupBy("part").applyInPandas(_repeats_in_group, "owner bigint, id bigint, start int, size int")
-    spans = known.unionByName(found).groupBy("owner", "id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    runs = _runs_of_texts(texts, _shared_anchors(texts, groups), groups)
+    found = runs.groupBy("part").applyInPandas(_repeats_in_group, "owner bigint, id bigint, start int, size int")
+    spans = found.groupBy("owner", "id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     return (
         keys.select("text_key", "id", "copies", owner)
         .join(spans, ["owner", "id"], "left")

@@ -72,3 +72,9 @@ def covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, starts + lengths, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
+    return edges[::2], edges[1::2]
