@@ -31,7 +31,7 @@ from ledgerlens.llm.suffix_array import covered, enhanced_suffix_array, stretche
 from ledgerlens.session import checkpoint_dir
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 MAX_RUN = 64
 GROUP_BYTES = 8_000_000  # text per group of anchors, on average
 
@@ -174,7 +174,7 @@ def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int) -> DataFram
 
 
 def _repeats_in_group(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-    """Maximal repeats among the runs of a group: ``owner, id, start, size``, one row for each later occurrence."""
+    """Stretches covered by maximal repeats among the runs of a group: ``owner, id, start, size``, in later documents."""
     columns = ["owner", "id", "start", "size"]
     if key[0] < 0:
         return table[columns]
@@ -197,17 +197,15 @@ def _repeats_in_group(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
     order, lcp = enhanced_suffix_array(text)
     run_of = np.repeat(np.arange(len(sizes)), sizes + 1)
     ids, owners, starts = (rest[c].to_numpy() for c in ("id", "owner", "start"))
-    runs, places, lengths = [], [], []
+    places, lengths = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
     for length, low, high in maximal_repeats(order, lcp, before, MIN_BYTES):
         at = order[low : high + 1]
         later = at[ids[run_of[at]] > ids[run_of[at]].min()]
-        runs.append(run_of[later])
         places.append(later)
         lengths.append(np.full(len(later), length))
-    if not runs:
-        return whole
-    run, at = np.concatenate(runs), np.concatenate(places)
-    partly = pd.DataFrame({"owner": owners[run], "id": ids[run], "start": starts[run] + at - begins[run], "size": np.concatenate(lengths)})
+    first, last = stretches(covered(np.concatenate(places), np.concatenate(lengths), len(text)))
+    run = run_of[first]
+    partly = pd.DataFrame({"owner": owners[run], "id": ids[run], "start": starts[run] + first - begins[run], "size": last - first})
     return pd.concat([whole, partly], ignore_index=True)
 
 
