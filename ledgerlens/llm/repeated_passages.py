@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import use_small_batches
 from ledgerlens.llm.bloom import may_contain
 from ledgerlens.llm.copies import first_copies, id_key, text_key
 from ledgerlens.llm.hashing import span_hashes
@@ -231,6 +232,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     a smaller id than that; they may overlap.
     """
     checkpoint_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     keys = docs.select(text_key(F.col("text")).alias("text_key"), id_key(F.col("doc_id")).alias("id"), F.octet_length("text").alias("n"))
     keys = keys.groupBy("text_key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")).checkpoint()
     groups = max(8, (keys.agg(F.sum("n")).first()[0] or 0) // GROUP_BYTES)

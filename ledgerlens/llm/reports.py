@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import chat_format, decontamination, mixing, near_duplicates, pseudonyms, quality_classifier, repeated_passages, repetition, toxicity, url_filter
+from ledgerlens.llm.batches import use_small_batches
 from ledgerlens.llm.labels import held_out
 
 QUALITY_THRESHOLD = 0.3
@@ -29,6 +30,7 @@ PAGE_RULES = [
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
