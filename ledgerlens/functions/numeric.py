@@ -33,8 +33,14 @@ def mean_of(c: Column | str) -> Column:
 
 
 def floor_div(total: Column, count: Column) -> Column:
-    """``floor(total / count)`` for a decimal total, exactly and without wrapping."""
-    return ((total - F.pmod(total, count.cast(AMOUNT_TYPE))) / count.cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
+    """``floor(total / count)`` for a decimal total, exactly and without wrapping.
+
+    Spark keeps six places of a decimal quotient, so one of more than 32 digits
+    does not fit; it is divided as a double, where a floor no longer shows.
+    """
+    n = count.cast(AMOUNT_TYPE)
+    exact = F.try_divide(total - F.pmod(total, n), n).try_cast(AMOUNT_TYPE)
+    return F.coalesce(exact, (total.cast("double") / count).try_cast(AMOUNT_TYPE))
 
 
 def decimal_digits(c: Column | str) -> Column:

@@ -41,15 +41,22 @@ def stripped(cell: Column) -> Column:
     return F.trim(cell, F.lit(WHITESPACE))
 
 
+def _number_edges(cell: Column) -> Column:
+    """Whether the first and last characters are among those of a number, ``+`` to ``9``."""
+    return F.ascii(cell).between(43, 57) & F.ascii(F.substring(cell, -1, 1)).between(43, 57)
+
+
 def strict_integer(cell: Column) -> Column:
     """Parse a signed ASCII integer cell as ``bigint``; NULL when it does not parse or fit.
 
     ``try_cast`` to an integral type follows ANSI rules: it accepts an
-    optional sign and ASCII digits surrounded by blanks or control
-    characters, and returns NULL for fractions, exponents, other digits and
-    overflow.  It runs inside generated code with no regular expression.
+    optional sign and ASCII digits, and returns NULL for fractions, exponents,
+    other digits and overflow.  It would also drop control characters around
+    them, so the outer characters are checked first.  It runs inside generated
+    code with no regular expression.
     """
-    return cell.try_cast("bigint")
+    plain = stripped(cell)
+    return F.when(_number_edges(plain), plain.try_cast("bigint"))
 
 
 def strict_amount(cell: Column) -> Column:
@@ -59,8 +66,10 @@ def strict_amount(cell: Column) -> Column:
     digits, so those are ruled out first with cheap byte checks: no ``.``, no
     exponent marker and only single-byte characters.
     """
+    cell = stripped(cell)
     plain = (
-        ~cell.contains(".")
+        _number_edges(cell)
+        & ~cell.contains(".")
         & ~cell.contains("e")
         & ~cell.contains("E")
         & (F.length(cell) == F.octet_length(cell))

@@ -9,7 +9,7 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -438,9 +438,9 @@ def address_components(spark: SparkSession, folder: str) -> DataFrame:
 # Writing jobs -----------------------------------------------------------------
 
 def _folder_key(folder: str) -> str:
-    """A folder name for the outputs and state that belong to one input folder."""
-    path = os.path.abspath(folder).strip("/")
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", path) or "root"
+    """A folder name for the outputs and state that belong to one input folder: its last part and a hash of all of it."""
+    name = re.sub(r"[^A-Za-z0-9.-]+", "_", folder.rstrip("/").rpartition("/")[2])
+    return f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
 
 def _output_dir(spark: SparkSession, job: str, folder: str) -> str:

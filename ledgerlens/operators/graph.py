@@ -31,7 +31,6 @@ def pagerank(
     damping: float = DAMPING,
     tol: float = 1e-10,
     max_iter: int = 300,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank with dangling mass spread evenly: ``node, pagerank``.
 
@@ -54,7 +53,7 @@ def pagerank(
         .checkpoint()
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0))).first()[0]
-    for i in range(max_iter):
+    for _ in range(max_iter):
         contrib = (
             norm.join(ranks.select(F.col("node").alias("src"), "pr"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -67,8 +66,7 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("pr"),
             F.col("pr").alias("old"),
         )
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
+        new = new.checkpoint()  # computed once; the next iteration starts from its files
         stats = new.agg(
             F.sum(F.abs(F.col("pr") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("pr"))), F.lit(0.0)).alias("dangling"),
@@ -77,6 +75,8 @@ def pagerank(
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {stats['delta']} after {max_iter} iterations")
     return ranks.select("node", F.col("pr").alias("pagerank"))
 
 
@@ -99,6 +99,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if cur == prev:
             break
         prev = cur
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     label = sym.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
     return nodes.join(label, "node", "left").select(
         "node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("component")

@@ -8,6 +8,7 @@ Round trips are counted over each address's legs in time order (see
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,12 +40,18 @@ def round_trip_counts(tx: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     return round_trips(transfer_legs(tx), ["address"], bucket_seconds).select("address", "round_trips")
 
 
+def _scaled(amount: Column, factor: int) -> Column:
+    """``amount * factor`` in two comparable parts of at most 20 digits, as the product may exceed 38 digits."""
+    base = F.lit(Decimal(10**20)).cast("decimal(21,0)")
+    low = (amount % base).cast("decimal(20,0)") * F.lit(factor)
+    high = F.call_function("div", amount, base) * F.lit(factor) + F.call_function("div", low, base)
+    return F.struct(high.alias("high"), (low % base).cast("decimal(21,0)").alias("low"))
+
+
 def within_band(received: Column, sent: Column, tolerance: float) -> Column:
     """``(1 - t) * sent < received < (1 + t) * sent``, strictly, in exact integer arithmetic."""
     t = Fraction(str(tolerance))
-    num, den = t.numerator, t.denominator
-    r = received * F.lit(den)
-    return (r > sent * F.lit(den - num)) & (r < sent * F.lit(den + num))
+    return _scaled(F.abs(received - sent), t.denominator) < _scaled(sent, t.numerator)
 
 
 def _suspects(flows: DataFrame, tolerance: float, min_round_trips: int) -> DataFrame:

@@ -7,7 +7,6 @@ names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -51,8 +50,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs and durable state under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "ledgerlens", *parts)
+    """A folder for job outputs and durable state, the same in every session.
+
+    Spark gives each session a subfolder of its own in the checkpoint folder;
+    state that later sessions resume from lies next to those, not in one.
+    """
+    session_dir = checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or session_dir.rstrip("/").rpartition("/")[0]
+    return "/".join([root.rstrip("/"), "ledgerlens", *parts])

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
+from ledgerlens.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, anti_join_in_blocks
 
 TRANSACTIONS = "tx_lines"
 BLOCKS = "block_lines"
@@ -42,13 +42,17 @@ def latest_landings(lines: DataFrame) -> DataFrame:
     return lines.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
 
 
+def superseded_landings(lines: DataFrame) -> DataFrame:
+    """Landings that a later one of the same file replaces: ``src_file, landed_at``."""
+    per_file = landings(lines).groupBy("src_file").agg(F.max("landed_at").alias("latest"), F.collect_set("landed_at").alias("all"))
+    return per_file.where(F.size("all") > 1).select("src_file", F.explode("all").alias("landed_at"), "latest").where("landed_at < latest").drop("latest")
+
+
 def current_lines(lines: DataFrame, max_broadcast_files: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Lines of the latest landing of each file.
 
-    The per-file landing list is tiny next to the lines (partial aggregation
-    runs before its shuffle), so the semi join normally broadcasts it and the
-    lines are filtered where they are read, without a shuffle.  Past
-    ``max_broadcast_files`` files the join shuffles instead.
+    Only replaced landings are filtered out: their list grows with
+    re-deliveries, not with files.  It is broadcast in blocks of at most about
+    ``max_broadcast_files``, so the lines are filtered where they are read.
     """
-    latest = bounded_broadcast(latest_landings(lines), max_broadcast_files)
-    return lines.join(latest, ["src_file", "landed_at"], "left_semi")
+    return anti_join_in_blocks(lines, superseded_landings(lines), ["src_file", "landed_at"], max_broadcast_files).select(*lines.columns)

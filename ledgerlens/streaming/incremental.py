@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def _ingest_batch(batch_lines: DataFrame) -> DataFrame:
 
 def incremental_ingest_transactions(
     spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
-) -> tuple[DataFrame | None, DataFrame | None]:
+) -> tuple[DataFrame, DataFrame]:
     """Ingest pending landings; returns the current typed table and quarantine.
 
     The table has the columns of the batch ingest (typed transaction columns
@@ -78,9 +79,7 @@ def incremental_ingest_transactions(
     """
     stream = LandingStream(spark, state_dir, _ingest_batch, batch_landings)
     stream.run(lines, max_batches)
-    cur = stream.current()
-    if cur is None:
-        return None, None
+    cur = stream.current(lines)
     table = cur.where(~F.col("quarantined")).select(*TRANSACTION_COLUMNS, "month")
     quarantine = cur.where(F.col("quarantined")).select(
         "src_file", "line_no", F.col("raw_line").alias("line"), "fields"
@@ -97,10 +96,10 @@ def _aggregate_stream(
     partial: callable,
     batch_landings: int,
     max_batches: int | None,
-) -> DataFrame | None:
+) -> DataFrame:
     stream = LandingStream(spark, state_dir, partial, batch_landings)
     stream.run(lines, max_batches)
-    return stream.current()
+    return stream.current(lines)
 
 
 def _monthly_partial(batch_lines: DataFrame) -> DataFrame:
@@ -110,10 +109,10 @@ def _monthly_partial(batch_lines: DataFrame) -> DataFrame:
 
 def stream_monthly_transaction_count(
     spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
-) -> DataFrame | None:
+) -> DataFrame:
     """Monthly transaction counts kept current as files land: ``month, tx_count``."""
     cur = _aggregate_stream(spark, lines, state_dir, _monthly_partial, batch_landings, max_batches)
-    return None if cur is None else cur.groupBy("month").agg(F.sum("c").alias("tx_count"))
+    return cur.groupBy("month").agg(F.sum("c").alias("tx_count"))
 
 
 def _hourly_partial(batch_lines: DataFrame) -> DataFrame:
@@ -125,10 +124,10 @@ def _hourly_partial(batch_lines: DataFrame) -> DataFrame:
 
 def stream_hourly_transaction_count(
     spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
-) -> DataFrame | None:
+) -> DataFrame:
     """Hourly counts and value totals in tumbling UTC hours: ``hour_start, tx_count, total_value``."""
     cur = _aggregate_stream(spark, lines, state_dir, _hourly_partial, batch_landings, max_batches)
-    return None if cur is None else cur.groupBy("hour_start").agg(
+    return cur.groupBy("hour_start").agg(
         F.sum("c").alias("tx_count"), F.sum("v").alias("total_value")
     )
 
@@ -144,11 +143,9 @@ def _daily_gas_partial(batch_lines: DataFrame) -> DataFrame:
 
 def stream_daily_gas_price(
     spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
-) -> DataFrame | None:
+) -> DataFrame:
     """Daily mean gas price kept current: ``day, tx_count, avg_gas_price``."""
     cur = _aggregate_stream(spark, lines, state_dir, _daily_gas_partial, batch_landings, max_batches)
-    if cur is None:
-        return None
     agg = cur.groupBy("day").agg(F.sum("c").alias("tx_count"), F.sum("s").alias("s"))
     return agg.select("day", "tx_count", exact_mean(F.col("s"), F.col("tx_count")).alias("avg_gas_price"))
 
@@ -165,11 +162,9 @@ def _flows_partial(batch_lines: DataFrame) -> DataFrame:
 
 def stream_address_flows(
     spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
-) -> DataFrame | None:
+) -> DataFrame:
     """Per-address received and sent totals kept current as files land."""
     cur = _aggregate_stream(spark, lines, state_dir, _flows_partial, batch_landings, max_batches)
-    if cur is None:
-        return None
     return cur.groupBy("address").agg(
         F.sum("received").alias("received"),
         F.sum("sent").alias("sent"),
@@ -217,7 +212,7 @@ def registry_rows(contributions: DataFrame) -> DataFrame:
 
 def contract_registry_merge(
     spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
-) -> DataFrame | None:
+) -> DataFrame:
     """One registry row per contract address, upserted from contract files as they land.
 
     After the pending batches commit, the addresses they touched are
@@ -227,16 +222,17 @@ def contract_registry_merge(
     """
     stream = LandingStream(spark, os.path.join(state_dir, "contributions"), _registry_partial, batch_landings)
     stream.run(lines, max_batches)
-    cur = stream.current()
-    if cur is None:
-        return None
-    versions_dir = os.path.join(state_dir, "registry")
+    cur = stream.current(lines)
+    log = stream.committed()
+    if log is None:
+        return registry_rows(cur)
+    versions_dir, finished = os.path.join(state_dir, "registry"), os.path.join(state_dir, "registry_log")
+    # A version counts once its number is in the log, which is written after all of its files.
     try:
+        latest_version = spark.read.parquet(finished).agg(F.max("version")).first()[0]
         previous = spark.read.parquet(versions_dir)
-        latest_version = previous.agg(F.max("version")).first()[0]
-    except Exception:
+    except AnalysisException:
         previous, latest_version = None, None
-    log = stream.committed()
     last_batch = log.agg(F.max("batch")).first()[0]
     if latest_version is not None and latest_version >= last_batch:
         return previous.where(F.col("version") == latest_version).drop("version")
@@ -255,4 +251,5 @@ def contract_registry_merge(
         kept = previous.where(F.col("version") == latest_version).drop("version").join(touched, "address", "left_anti")
         merged = kept.unionByName(fresh)
     write_table(merged, os.path.join(versions_dir, f"version={last_batch}"))
+    spark.range(1).select(F.lit(last_batch).alias("version")).write.mode("append").parquet(finished)
     return spark.read.parquet(versions_dir).where(F.col("version") == last_batch).drop("version")

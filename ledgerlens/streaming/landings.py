@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.operators.broadcast import bounded_broadcast
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.sinks import write_table
 
 LOG = "log"
@@ -64,35 +65,41 @@ class LandingStream:
     def run(self, lines: DataFrame, max_batches: int | None = None) -> int:
         """Process pending landings of ``lines``; returns the number of batches committed."""
         log = self.committed()
-        pending = lines.groupBy("src_file", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+        pending = lines.select("src_file", "landed_at").distinct()
         next_batch = 0
         if log is not None:
             pending = pending.join(log.select("src_file", "landed_at"), ["src_file", "landed_at"], "left_anti")
             last = log.agg(F.max("batch")).first()[0]
             next_batch = 0 if last is None else last + 1
-        # The landing list is file metadata, one row per landing.
-        order = pending.orderBy("landed_at", "src_file").select("src_file", "landed_at").collect()
-        done = 0
-        for start in range(0, len(order), self.batch_landings):
-            if max_batches is not None and done >= max_batches:
+        checkpoint_dir(self.spark)
+        # Times stay in Spark, as numbers where they pass through here: a local time can name two moments.
+        moment = F.unix_micros("landed_at")
+        pending = pending.withColumn("moment", moment).checkpoint()
+        done, after = 0, None
+        while max_batches is None or done < max_batches:
+            rest = pending if after is None else pending.where(F.struct("moment", "src_file") > F.struct(*map(F.lit, after)))
+            keys = rest.orderBy("moment", "src_file").limit(self.batch_landings).checkpoint()
+            bounds = keys.agg(F.min("moment").alias("first"), F.max(F.struct("moment", "src_file")).alias("last")).first()
+            if bounds["first"] is None:
                 break
-            chunk = order[start:start + self.batch_landings]
+            after = (bounds["last"]["moment"], bounds["last"]["src_file"])
             batch = next_batch + done
-            keys = self.spark.createDataFrame(chunk, schema="src_file string, landed_at timestamp")
-            batch_lines = lines.join(F.broadcast(keys), ["src_file", "landed_at"], "left_semi")
+            # The range reaches the scan, which skips the row groups of other landings.
+            between = F.col("landed_at").between(F.timestamp_micros(F.lit(bounds["first"])), F.timestamp_micros(F.lit(after[0])))
+            batch_lines = lines.where(between).join(F.broadcast(keys.drop("moment")), ["src_file", "landed_at"], "left_semi")
             write_table(self.process(batch_lines), os.path.join(self.state_dir, DATA, f"batch={batch}"))
-            keys.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").partitionBy("batch").parquet(
+            keys.drop("moment").withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").partitionBy("batch").parquet(
                 os.path.join(self.state_dir, LOG)
             )
             done += 1
         return done
 
-    def current(self) -> DataFrame | None:
-        """Output of the latest committed landing of every file, from committed batches only."""
+    def current(self, lines: DataFrame) -> DataFrame:
+        """Output of the latest committed landing of every file, from committed batches only; empty before the first."""
         log = self.committed()
         data = self._read(DATA)
         if log is None or data is None:
-            return None
+            return self.process(lines.where(F.lit(False)))
         latest = log.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
         committed_batches = log.select("batch").distinct()
         rows = data.join(bounded_broadcast(committed_batches), "batch", "left_semi")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.sources.landing import read_lines
+from ledgerlens.sources.parse import parse_transactions
 
 REPORTS = [
     "monthly_transaction_count",
@@ -33,7 +35,6 @@ def test_no_python_in_plan(spark, sf001, name):
     assert "PythonUDF" not in plan
 
 
-def test_landing_filter_is_a_broadcast_semi_join(spark, sf001):
-    plan = _plan(jobs.monthly_transaction_count(spark, sf001))
-    assert "LeftSemi" in plan and "BroadcastExchange" in plan
-    assert "Generate inline" in plan
+def test_landing_filter_never_shuffles_lines(spark, sf001):
+    plan = _plan(parse_transactions(read_lines(spark, sf001, "tx_lines")))
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
