@@ -79,6 +79,30 @@ def test_near_duplicates_join_edited_texts_only(docs):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([0, 3, 4, 4, 6, 7, 8, 9, 10, 11, 12, 13, 15])  # id 4 also has the text of 5
 
 
+def test_altered_copies_fall_into_the_classes_of_a_full_comparison(spark):
+    """Copies of one text with up to ten words changed: some resemble the original, some only each other."""
+    rng, base = random.Random(5), _words(30, 140)
+    texts = [base]
+    for start in (base, base, [*_words(31, 12), *base[12:]]):
+        for _ in range(20):
+            copy = start.copy()
+            for _ in range(rng.randint(0, 10)):
+                copy[rng.randrange(len(copy))] = "changed" + str(rng.random())
+            texts.append(copy)
+    texts = [" ".join(t) for t in texts]
+    cut = [near_duplicates.shingles(near_duplicates.word_hashes(t)) for t in texts]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_duplicates.aligned_similarity(cut[i], cut[j]) >= near_duplicates.SIMILARITY:
+                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
+                expected = [new if c == old else c for c in expected]
+    assert 1 < len(set(expected)) < len(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert found == dict(enumerate(expected))
+
+
 def test_mix_reaches_each_target(docs):
     sized = docs.select("doc_id", "source", mixing.source_key(F.col("source")).alias("key"), mixing.word_count(F.col("text")).alias("size"), "text")
     sizes = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
