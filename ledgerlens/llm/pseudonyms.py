@@ -13,7 +13,7 @@ import datetime
 import hashlib
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -30,15 +30,31 @@ _HEX = "0123456789abcdef"
 
 _EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])")
 _SECRET = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])")
-# Everything that starts with a digit, "+" or "(", tried in this order.
-_NUMBER = re.compile(
+# Account numbers as cards show them, in one piece or in the usual groups, whatever numbers stand next to them.
+# Groups that begin like a year are left out here: in a list of years some four would pass the check by chance.
+_CARD_LAYOUTS = [
+    re.compile(layout + r"(?!\w)")
+    for layout in (
+        r"[0-9]{13,19}",
+        r"(?!19|20)[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}",
+        r"(?!19|20)[0-9]{4}([ -])[0-9]{6}\1[0-9]{4,5}",
+        r"(?!19|20)[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}\1[0-9]{1,3}",
+    )
+]
+_CARD_START = re.compile(r"(?<![\w.+])[0-9]{4}(?=[0-9]{9}|[ -][0-9]{4})")
+# Everything else that starts with a digit, "+" or "(", tried in this order.  Accounts in other groups must stand alone.
+_DATE_OR_ADDRESS = (
     r"(?P<date>(?<![\w.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w]|[./-][0-9]))"
     r"|(?P<address>(?<![\w.])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?![\w]|\.[0-9]))"
-    r"|(?P<account>(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?!\w))"
+)
+_ACCOUNT = r"|(?P<account>(?<![\w.])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?!\w|[ .-]?[0-9]))"
+_PHONE = (
     r"|(?P<phone>\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?!\w)"
     r"|(?<![\w.])\([0-9]{3}\)[ .-]?[0-9]{3}[ .-][0-9]{4}(?!\w)|(?<![\w.])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?!\w)"
     r"|(?<![\w.])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w))"
 )
+_NUMBER = re.compile(_DATE_OR_ADDRESS + _ACCOUNT + _PHONE)
+_NOT_ACCOUNT = re.compile(_DATE_OR_ADDRESS + _PHONE)
 _HAS_NUMBER = re.compile(r"[0-9][0-9./() -]{6}")
 
 
@@ -129,13 +145,26 @@ def _stand_in(mailbox: str) -> str:
     return "".join(_LETTERS[i] for i in _unpack(number, [26] * 18))
 
 
-def _account(permutation: Permutation, text: str) -> str:
-    """Permute all digits but the last and move the last along: a valid check digit stays valid."""
+def _account(permutation: Permutation, text: str) -> str | None:
+    """Permute all digits but the last, which is the check digit of the others; numbers that fail the check are left alone."""
     digits = [int(c) for c in text if c.isdigit()]
-    payload, check = digits[:-1], digits[-1]
+    payload = digits[:-1]
+    if luhn_digit(payload) != digits[-1]:
+        return None
     new = permutation.digits(payload, [10] * len(payload), f"account{len(digits)}")
-    last = (luhn_digit(new) + check - luhn_digit(payload)) % 10
-    return _refill(text, [str(d) for d in [*new, last]], _DIGITS)
+    return _refill(text, [str(d) for d in [*new, luhn_digit(new)]], _DIGITS)
+
+
+def _cards(permutation: Permutation, text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, pseudonym)`` of the valid account numbers written as on cards."""
+    end = 0
+    for start in (m.start() for m in _CARD_START.finditer(text)):
+        for layout in _CARD_LAYOUTS if start >= end else []:
+            found = layout.match(text, start)
+            if found and (new := _account(permutation, found[0])):
+                end = found.end()
+                yield start, end, new
+                break
 
 
 def _phone(permutation: Permutation, text: str) -> str:
@@ -182,12 +211,19 @@ def pseudonymise(permutation: Permutation, text: str) -> tuple[str, dict[str, in
     def number(match: re.Match) -> str:
         new = _RULES[match.lastgroup](permutation, match[0])
         counts[match.lastgroup] += new is not None
+        if new is None and match.lastgroup == "account":  # dates and phone numbers may stand in it
+            return _NOT_ACCOUNT.sub(number, match[0])
         return match[0] if new is None else new
 
     if "@" in text:
         text = _EMAIL.sub(email, text)
     if _HAS_NUMBER.search(text):
-        text = _NUMBER.sub(number, text)
+        parts, done = [], 0
+        for start, end, new in _cards(permutation, text):
+            parts += [_NUMBER.sub(number, text[done:start]), new]
+            counts["account"] += 1
+            done = end
+        text = "".join([*parts, _NUMBER.sub(number, text[done:])])
     return _SECRET.sub(secret, text), counts
 
 

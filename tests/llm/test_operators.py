@@ -159,6 +159,24 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.pseudonymise(permutation, "x 4111111111111111")[0] == "x " + new[5:21]
 
 
+def test_only_valid_account_numbers_change():
+    """The numbers are invented or public test numbers."""
+    permutation = pseudonyms.Permutation(b"test")
+
+    def replaced(text: str) -> str:
+        return pseudonyms.pseudonymise(permutation, text)[0]
+
+    for text in ("4111111111111112", "order 1234567890123456 12", "4111 1111 1111 1112", "12 34 56 78 90 12 34 5", " ".join(map(str, range(1980, 2020)))):
+        assert pseudonyms.pseudonymise(permutation, text) == (text, dict.fromkeys(pseudonyms.KINDS, 0))
+    for card in ("4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "41111111 11111111"):
+        assert replaced(card) != card
+    for card in ("4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"):
+        for around in ("{} 12", "12 {}", "{}-123", "{0} {0}", "+1 202 555 0143 {}"):
+            assert replaced(around.format(card)).endswith(around.format(replaced(card))[-len(card) :])
+            assert replaced(card) in replaced(around.format(card))
+    assert replaced("202-555-0143 12345") == replaced("202-555-0143") + " 12345"
+
+
 def test_repetition_counts_match_plain_search(docs):
     for r in docs.select("text", repetition.repetition(F.col("text")).alias("r")).collect():
         words = (r["text"] or "").split()
