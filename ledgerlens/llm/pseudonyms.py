@@ -44,7 +44,8 @@ _CARD_LAYOUTS = [
 _CARD_START = re.compile(r"(?<![\w.+])[0-9]{4}(?=[0-9]{9}|[ -][0-9]{4})")
 # Everything else that starts with a digit, "+" or "(", tried in this order.  Accounts in other groups must stand alone.
 _DATE_OR_ADDRESS = (
-    r"(?P<date>(?<![\w.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w]|[./-][0-9]))"
+    r"(?P<date>(?<![\w.])(?:(?<![0-9]-)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?!-[0-9])|(?<![0-9]/)[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?!/[0-9])"
+    r"|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?!\.[0-9]))(?!(?![Tt][0-9]{2})\w))"  # a time may follow
     r"|(?P<address>(?<![\w.])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?![\w]|\.[0-9]))"
 )
 _ACCOUNT = r"|(?P<account>(?<![\w.])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?!\w|[ .-]?[0-9]))"
@@ -182,14 +183,24 @@ def _address(permutation: Permutation, text: str) -> str | None:
 
 
 def _date(permutation: Permutation, text: str) -> str | None:
-    """Permute the days of 1900 to 2099; other dates and impossible ones are left alone."""
-    for layout in ("%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y"):
+    """Permute the days of 1900 to 2099; other dates and impossible ones are left alone.
+
+    Days and months keep their written form, with or without a leading zero.
+    """
+    parts = re.split("([-./])", text)
+    fields, mark = parts[::2], parts[1]
+    short = [f for f in fields if len(f) < 4]
+    for order in {"-": ["ymd"], ".": ["dmy"], "/": ["dmy", "mdy"]}[mark]:
+        values = dict(zip(order, map(int, fields), strict=True))
         try:
-            day = datetime.datetime.strptime(text, layout).date().toordinal() - _FIRST_DAY
+            day = datetime.date(values["y"], values["m"], values["d"]).toordinal() - _FIRST_DAY
         except ValueError:
             continue
         if 0 <= day < _DAYS:
-            return datetime.date.fromordinal(_FIRST_DAY + permutation.below(day, _DAYS, "date")).strftime(layout)
+            new = datetime.date.fromordinal(_FIRST_DAY + permutation.below(day, _DAYS, "date"))
+            named = {"y": new.year, "m": new.month, "d": new.day}
+            padded = [f[0] == "0" or all(len(x) == 2 for x in short) for f in fields]
+            return mark.join(f"{named[name]:02}" if pad else str(named[name]) for name, pad in zip(order, padded, strict=True))
     return None
 
 

@@ -177,6 +177,25 @@ def test_only_valid_account_numbers_change():
     assert replaced("202-555-0143 12345") == replaced("202-555-0143") + " 12345"
 
 
+def test_dates_are_found_in_all_written_forms():
+    """All dates here are invented."""
+    permutation = pseudonyms.Permutation(b"test")
+
+    def replaced(text: str) -> str:
+        return pseudonyms.pseudonymise(permutation, text)[0]
+
+    year, month, day = map(int, replaced("1980-03-02").split("-"))
+    assert (year, month, day) != (1980, 3, 2)
+    forms = ["{2}.{1}.{0}", "{2}/{1}/{0}", "{0}-{1}-{2}", "{2:02}.{1:02}.{0}", "{2:02}/{1:02}/{0}", "{0}-{1:02}-{2:02}"]
+    for form in forms:
+        old, new = form.format(1980, 3, 2), form.format(year, month, day)
+        for around in ("{}", "{}T10:00", "{} 10:00", "born {}.", "{}, {}", "({})"):
+            assert replaced(around.format(old, old)) == around.format(new, new)
+    assert replaced("2.3.1980-2.3.1980 1980-03-02/1980-03-02").count("1980") == 0
+    for text in ("31.2.1980", "1.2.3.1980", "1/2/3/1980", "1980-2-30", "2.3.1980x", "1980-02-29Tea", "2.3.198"):
+        assert replaced(text) == text
+
+
 def test_repetition_counts_match_plain_search(docs):
     for r in docs.select("text", repetition.repetition(F.col("text")).alias("r")).collect():
         words = (r["text"] or "").split()
