@@ -20,6 +20,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class HashSet:
+    """A set of 64-bit hashes that is asked for many at once; a table of their first bits rules most others out."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = np.sort(values)
+        self.firsts = np.zeros(1 << 20 if len(values) else 1, dtype=bool)
+        if len(values):
+            self.firsts[self.values >> np.uint64(44)] = True
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.values):
+            return np.zeros(len(hashes), dtype=bool)
+        found = self.firsts[hashes >> np.uint64(44)]
+        asked = hashes[found]
+        found[found] = self.values[np.minimum(np.searchsorted(self.values, asked), len(self.values) - 1)] == asked
+        return found
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, grown by doubling and kept by the worker."""
     while len(_powers[0]) < size:

@@ -3,7 +3,10 @@
 Sorting all suffixes of a corpus in one place does not scale, so strings are
 first dealt out by content.  Every string of ``min_bytes`` has one anchor, the
 short substring with the smallest hash in it; equal strings have equal
-anchors, so all their occurrences meet in the group of that anchor.
+anchors, so all their occurrences meet in the group of that anchor.  Substrings
+that very many texts hold are anchors only where a string has no others: at the
+edge of a popular passage the text around it decides on the group, and strings
+inside such a passage are dealt out one by one.
 
 1. Anchors that occur in a single text are dropped.
 2. What is left of the texts, runs of strings with the same anchor, is dealt
@@ -17,7 +20,8 @@ anchors, so all their occurrences meet in the group of that anchor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.batches import use_small_batches
 from ledgerlens.llm.bloom import may_contain
 from ledgerlens.llm.copies import first_copies, id_key, text_key
-from ledgerlens.llm.hashing import span_hashes
+from ledgerlens.llm.hashing import HashSet, span_hashes
 from ledgerlens.llm.suffix_array import covered, enhanced_suffix_array, stretches
 from ledgerlens.session import checkpoint_dir
 
@@ -35,18 +39,23 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 24
 MAX_RUN = 64
 GROUP_BYTES = 8_000_000  # text per group of anchors, on average
+SAMPLED = 32  # one text in so many is searched for popular substrings
+POPULAR = 16  # texts of the sample that hold a popular substring
+MAX_POPULAR = 4_000_000
+POPULAR_ANCHOR = np.uint64(1 << 63)  # anchors from here on are popular substrings
 
 
-def anchored_runs(data: np.ndarray, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(data: np.ndarray, popular: HashSet, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(start, count, anchor)`` of the runs of strings of ``min_bytes`` that share an anchor.
 
     Run ``i`` holds the strings that begin at ``start .. start + count - 1``.
+    Popular substrings come after all others in the choice of an anchor.
     """
     strings = len(data) - min_bytes + 1
     if strings <= 0:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-    places = np.arange(len(data) - ANCHOR_BYTES + 1)
-    least, width, window = span_hashes(data, places, places + ANCHOR_BYTES), 1, min_bytes - ANCHOR_BYTES + 1
+    hashes = _substrings(data)
+    least, width, window = (hashes >> np.uint64(1)) + POPULAR_ANCHOR * popular.holds(hashes), 1, min_bytes - ANCHOR_BYTES + 1
     while width * 2 <= window:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -59,6 +68,41 @@ def anchored_runs(data: np.ndarray, min_bytes: int = MIN_BYTES) -> tuple[np.ndar
     return start, np.minimum(MAX_RUN, np.repeat(change + size, pieces) - start), np.repeat(least[change], pieces)
 
 
+def _substrings(data: np.ndarray) -> np.ndarray:
+    """Hashes of all substrings that can be anchors."""
+    places = np.arange(len(data) - ANCHOR_BYTES + 1)
+    return span_hashes(data, places, places + ANCHOR_BYTES)
+
+
+def popular_substrings(texts: DataFrame, size: int) -> HashSet:
+    """Substrings of so many texts that one group could not take them all, for texts of ``size`` bytes together.
+
+    A sample of the texts shows which anchors are popular, and then which
+    substrings near those are.  The choice decides where strings are compared,
+    not what is found: a missed one makes a group larger.
+    """
+    sample = texts.where(F.pmod("owner", F.lit(SAMPLED)) == 0).select("text").checkpoint()
+    least = max(POPULAR, size // SAMPLED // MAX_POPULAR)
+
+    def count(substrings: Callable[[str], np.ndarray]) -> HashSet:
+        column = F.pandas_udf(lambda texts: pd.Series([np.unique(substrings(t)).view(np.int64) for t in texts], dtype=object), "array<bigint>")
+        counts = sample.select(F.explode(column("text")).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+        return HashSet(counts.where(F.col("n") >= least).select("hash").toPandas()["hash"].to_numpy(dtype=np.int64).view(np.uint64))
+
+    none = HashSet(np.empty(0, dtype=np.uint64))
+    anchors = count(lambda text: _deal(text, none)[1][2])
+
+    def near_anchors(text: str) -> np.ndarray:
+        data, (start, size, anchor) = _deal(text, none)
+        near = anchors.holds(anchor)
+        if not near.any():
+            return anchor[:0]
+        hashes = _substrings(data)
+        return hashes[covered(start[near], size[near] + MIN_BYTES - ANCHOR_BYTES, len(hashes))]
+
+    return count(near_anchors) if len(anchors.values) else none
+
+
 def maximal_repeats(order: np.ndarray, lcp: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """``(length, first, last)`` of the common-prefix intervals of ``least`` or more with different bytes before them.
 
@@ -82,9 +126,9 @@ def maximal_repeats(order: np.ndarray, lcp: np.ndarray, before: np.ndarray, leas
                 stack.append((depth, first))
 
 
-def _deal(text: str) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _deal(text: str, popular: HashSet) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
-    return data, anchored_runs(data)
+    return data, anchored_runs(data, popular)
 
 
 def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -94,7 +138,7 @@ def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(groups[part[0]]), part
 
 
-def _shared_anchors(texts: DataFrame, groups: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, groups: int, popular: HashSet) -> DataFrame:
     """``part, owners, anchors``: the anchors of each text that another text has too, packed by group of texts.
 
     Texts read together settle their common anchors among themselves and send
@@ -113,7 +157,7 @@ def _shared_anchors(texts: DataFrame, groups: int) -> DataFrame:
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(_deal(text)[1][2]) for text in batch["text"]]
+            found = [np.unique(_deal(text, popular)[1][2]) for text in batch["text"]]
             anchors = np.concatenate([*found, np.empty(0, dtype=np.uint64)])
             owners = np.repeat(batch["owner"].to_numpy(dtype=np.int64), [len(f) for f in found])
             first, again = repeated(anchors, owners)
@@ -138,8 +182,8 @@ def _shared_anchors(texts: DataFrame, groups: int) -> DataFrame:
 _FOUND = "part bigint, owner bigint, id bigint, start int, size int, anchor bigint, run binary"
 
 
-def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int) -> DataFrame:
-    """Runs with shared anchors, by group of anchors.
+def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int, popular: HashSet) -> DataFrame:
+    """Runs with shared anchors, by group of anchors; those with popular anchors as single strings, by their own hash.
 
     Where an earlier document of the same group of texts has an equal run, the
     stretch is known to be repeated: its ``run`` is NULL and its group negative.
@@ -156,7 +200,7 @@ def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int) -> DataFram
             mine = anchors[np.searchsorted(owners, owner) : np.searchsorted(owners, owner, side="right")]
             if not len(mine):
                 continue
-            data, (start, count, anchor) = _deal(text)
+            data, (start, count, anchor) = _deal(text, popular)
             raw = data.tobytes()
             repeated = []
             for i in np.flatnonzero(np.isin(anchor, mine)):
@@ -164,8 +208,16 @@ def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int) -> DataFram
                 run = raw[first : first + size]
                 if seen.setdefault(run, text_id) < text_id:
                     repeated.append((first, size))
+                elif anchor[i] < POPULAR_ANCHOR:
+                    rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, size, int(anchor[i]), run))
                 else:
-                    rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, size, int(anchor[i].view(np.int64)), run))
+                    for at in range(first, first + int(count[i])):
+                        string = raw[at : at + MIN_BYTES]
+                        if seen.setdefault(string, text_id) < text_id:
+                            repeated.append((at, MIN_BYTES))
+                        else:
+                            own = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
+                            rows.append((own % groups, owner, text_id, at, MIN_BYTES, own, string))
             if repeated:
                 begins, ends = stretches(covered(*np.array(repeated).T, len(data)))
                 rows += [(-1 - owner % groups, owner, text_id, int(b), int(e - b), 0, None) for b, e in zip(begins, ends, strict=True)]
@@ -235,10 +287,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     use_small_batches(docs.sparkSession)
     keys = docs.select(text_key(F.col("text")).alias("text_key"), id_key(F.col("doc_id")).alias("id"), F.octet_length("text").alias("n"))
     keys = keys.groupBy("text_key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n")).checkpoint()
-    groups = max(8, (keys.agg(F.sum("n")).first()[0] or 0) // GROUP_BYTES)
+    size = keys.agg(F.sum("n")).first()[0] or 0
+    groups = max(8, size // GROUP_BYTES)
     owner = F.xxhash64("text_key").alias("owner")
     texts = first_copies(docs, keys.where("copies > 1").select("text_key", "id")).select("id", "text", owner)
-    runs = _runs_of_texts(texts, _shared_anchors(texts, groups), groups)
+    popular = popular_substrings(texts, size)
+    runs = _runs_of_texts(texts, _shared_anchors(texts, groups, popular), groups, popular)
     found = runs.groupBy("part").applyInPandas(_repeats_in_group, "owner bigint, id bigint, start int, size int")
     spans = found.groupBy("owner", "id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     return (

@@ -54,7 +54,8 @@ def test_suffix_array_is_sorted_with_right_prefixes():
             assert shared == next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
-def test_repeated_passages_match_all_strings(docs):
+def _check_repeats(docs):
+    """Compare with the first document of every string."""
     rows = docs.collect()
     size, last = repeated_passages.MIN_BYTES, 1 << 63
     first: dict[bytes, int] = {}
@@ -71,6 +72,22 @@ def test_repeated_passages_match_all_strings(docs):
     assert Counter((r["doc_id"], bytes(r["kept"]), r["n_removed"]) for r in got) == expected
 
 
+def test_repeated_passages_match_all_strings(docs):
+    _check_repeats(docs)
+
+
+def test_no_group_takes_all_texts_around_a_popular_passage(spark):
+    passage, n = " ".join(_words(40, 30)), 1500
+    texts = [f"{' '.join(_words(1000 + i, 12))} {passage} {' '.join(_words(5000 + i, 12))}" for i in range(n)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    _check_repeats(docs)
+    dealt = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("owner"))
+    popular = repeated_passages.popular_substrings(dealt, sum(map(len, texts)))
+    runs = repeated_passages._runs_of_texts(dealt, repeated_passages._shared_anchors(dealt, 8, popular), 8, popular)
+    most = runs.where("run is not null").groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert most < repeated_passages.POPULAR * repeated_passages.SAMPLED < n
+
+
 def test_near_duplicates_join_edited_texts_only(docs):
     classes = {(r["doc_id"], r["class_id"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {(0, 0), (1, 0), (2, 0), (15, 15), (16, 15), (None, 3), (9, 9), (10, 10)} <= classes
