@@ -120,6 +120,17 @@ def test_altered_copies_fall_into_the_classes_of_a_full_comparison(spark):
     assert found == dict(enumerate(expected))
 
 
+def test_no_link_between_short_texts_is_missed(spark):
+    """Pairs of 8 and 9 words share 4 of 5 shingles; others have 49 and 61, on both sides of the limit for short texts."""
+    texts = []
+    for i in range(600):
+        words = _words(9000 + i, 9 if i % 3 else 65)
+        texts += [" ".join(words), " ".join(words[: 8 if i % 3 else 53])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_mix_reaches_each_target(docs):
     sized = docs.select("doc_id", "source", mixing.source_key(F.col("source")).alias("key"), mixing.word_count(F.col("text")).alias("size"), "text")
     sizes = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
