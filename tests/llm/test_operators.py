@@ -131,6 +131,11 @@ def test_no_link_between_short_texts_is_missed(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_without_words_are_one_class(spark):
+    rows = spark.createDataFrame([(1, ""), (2, " "), (3, "\n"), (4, None), (5, "word")], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5}
+
+
 def test_mix_reaches_each_target(docs):
     sized = docs.select("doc_id", "source", mixing.source_key(F.col("source")).alias("key"), mixing.word_count(F.col("text")).alias("size"), "text")
     sizes = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
