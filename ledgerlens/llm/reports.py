@@ -2,8 +2,8 @@
 
 A folder holds ``documents`` (``doc_id, text, lang, source``), ``labels``
 (``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``), ``pages``
-(``page_id, url``) and ``conversations`` (``conv_id, turn, role, text``) as
-Parquet.
+(``page_id, url``), ``conversations`` (``conv_id, turn, role, text``) and
+``embeddings`` (``vec_id, embedding``) as Parquet.
 """
 
 from __future__ import annotations
@@ -13,7 +13,21 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat_format, decontamination, mixing, near_duplicates, pseudonyms, quality_classifier, repeated_passages, repetition, toxicity, url_filter
+from ledgerlens.llm import (
+    chat_format,
+    decontamination,
+    mixing,
+    near_duplicates,
+    nearest_neighbours,
+    prefix_trie,
+    pseudonyms,
+    quality_classifier,
+    repeated_passages,
+    repetition,
+    structure_repair,
+    toxicity,
+    url_filter,
+)
 from ledgerlens.llm.batches import use_small_batches
 from ledgerlens.llm.labels import held_out
 
@@ -177,3 +191,19 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "r.n_covered",
         "r.longest",
     )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation named in ``conversations``.
+
+    ``conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit`` and
+    ``repaired_sha256`` over the repaired turns, ``role:text`` joined by line feeds.
+    """
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return structure_repair.repair_conversations(turns, conversations).withColumn("repaired_sha256", F.sha2(lines, 256)).drop("repaired")
+
+
+def nearest_vectors_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth id, by inner product: ``query_id, rank, vec_id, score``."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
