@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 # return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\x0b"
 
+# Every other ASCII control character, listed one by one, as Java looks up such a
+# set much faster than ranges.
+STRAY_CONTROLS = "[" + "".join(f"\\x{i:02x}" for i in [*range(32), 127] if chr(i) not in WHITESPACE) + "]"
+
 # Smallest and largest epoch seconds of the years 1 to 9999, UTC.
 MIN_EPOCH = -62135596800
 MAX_EPOCH = 253402300799
@@ -41,48 +45,55 @@ def stripped(cell: Column) -> Column:
     return F.trim(cell, F.lit(WHITESPACE))
 
 
-def _number_edges(cell: Column) -> Column:
-    """Whether the first and last characters are among those of a number, ``+`` to ``9``."""
-    return F.ascii(cell).between(43, 57) & F.ascii(F.substring(cell, -1, 1)).between(43, 57)
+def has_stray_controls(text: Column | str) -> Column:
+    """Whether a text holds control characters other than white space."""
+    return F.rlike(F.col(text) if isinstance(text, str) else text, F.lit(STRAY_CONTROLS))
 
 
-def strict_integer(cell: Column) -> Column:
+def with_marked_controls(text: Column | str) -> Column:
+    """The text with a letter in place of stray control characters, so that no number can hide behind them."""
+    return F.regexp_replace(text, STRAY_CONTROLS, "x")
+
+
+def parse_integer(cell: Column) -> Column:
     """Parse a signed ASCII integer cell as ``bigint``; NULL when it does not parse or fit.
 
     ``try_cast`` to an integral type follows ANSI rules: it accepts an
     optional sign and ASCII digits, and returns NULL for fractions, exponents,
-    other digits and overflow.  It would also drop control characters around
-    them, so the outer characters are checked first.  It runs inside generated
-    code with no regular expression.
+    other digits and overflow.  It also drops white space and control
+    characters at both ends, so the latter must have been marked before.
     """
-    plain = stripped(cell)
-    return F.when(_number_edges(plain), plain.try_cast("bigint"))
+    return cell.try_cast("bigint")
 
 
-def strict_amount(cell: Column) -> Column:
+def parse_amount(cell: Column) -> Column:
     """Parse an integer amount in wei as ``decimal(38,0)``; NULL beyond 38 digits.
 
     A decimal cast would also accept ``1.5`` (rounded), ``1e3`` and non-ASCII
     digits, so those are ruled out first with cheap byte checks: no ``.``, no
-    exponent marker and only single-byte characters.
+    exponent marker and only single-byte characters.  Control characters must
+    have been marked before.
     """
-    cell = stripped(cell)
-    plain = (
-        _number_edges(cell)
-        & ~cell.contains(".")
-        & ~cell.contains("e")
-        & ~cell.contains("E")
-        & (F.length(cell) == F.octet_length(cell))
-    )
+    plain = ~cell.contains(".") & ~cell.contains("e") & ~cell.contains("E") & (F.length(cell) == F.octet_length(cell))
     return F.when(plain, cell.try_cast(AMOUNT_TYPE))
 
 
-def strict_epoch(cell: Column) -> Column:
+def parse_epoch(cell: Column) -> Column:
     """Parse epoch seconds; NULL outside the years 1 to 9999."""
-    value = strict_integer(cell)
+    value = parse_integer(cell)
     return F.when(value.between(MIN_EPOCH, MAX_EPOCH), value)
 
 
+def strict_integer(cell: Column) -> Column:
+    """:func:`parse_integer` for a cell that may hold control characters."""
+    return parse_integer(with_marked_controls(cell))
+
+
+def strict_amount(cell: Column) -> Column:
+    """:func:`parse_amount` for a cell that may hold control characters."""
+    return parse_amount(with_marked_controls(cell))
+
+
 def strict_flag(cell: Column) -> Column:
     """``true`` / ``false`` in any letter case, else NULL."""
     text = F.lower(stripped(cell))

@@ -20,8 +20,10 @@ from ledgerlens.plans import blocks as blockplans
 from ledgerlens.plans import contracts as contractplans
 from ledgerlens.plans import forks, gas, quality, reports, wash
 from ledgerlens.session import work_dir
+from ledgerlens.sources import typed_store
 from ledgerlens.sources.ingest import ingest
 from ledgerlens.sources.landing import BLOCKS, CONTRACTS, TRANSACTIONS, read_lines
+from ledgerlens.sources.sinks import write_lines
 from ledgerlens.sources.tables import LedgerFolder
 from ledgerlens.streaming import incremental
 
@@ -38,6 +40,13 @@ def _contracts(spark: SparkSession, folder: str) -> DataFrame:
     return LedgerFolder(spark, folder).contracts
 
 
+def _dated_tx(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed transaction table, brought up to date first; reports on a few months read only those."""
+    store = _output_dir(spark, "typed_transactions", folder)
+    typed_store.refresh(read_lines(spark, folder, TRANSACTIONS), store)
+    return typed_store.read_transactions(spark, store)
+
+
 # Parsing -------------------------------------------------------------------
 
 def parse_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,32 +247,34 @@ def self_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def fork_daily_gas_price(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gas price per day of the fork month."""
-    return forks.fork_daily_gas_price(_tx(spark, folder))
+    return forks.fork_daily_gas_price(_dated_tx(spark, folder))
 
 
 def fork_top_senders(spark: SparkSession, folder: str) -> DataFrame:
     """Top senders by mean value over the fork month."""
-    return forks.fork_top_senders(_tx(spark, folder))
+    return forks.fork_top_senders(_dated_tx(spark, folder))
 
 
 def fork_top_receivers(spark: SparkSession, folder: str) -> DataFrame:
     """Top recipients by mean value over the fork month."""
-    return forks.fork_top_receivers(_tx(spark, folder))
+    return forks.fork_top_receivers(_dated_tx(spark, folder))
 
 
 def fork_top_senders_2d(spark: SparkSession, folder: str) -> DataFrame:
-    """Top senders by mean value in the two days before the fork."""
-    return forks.fork_top_senders(_tx(spark, folder), days=2)
+    """Top senders by mean value in the two days before the fork, also written as text lines ``address,mean``."""
+    ranked = forks.fork_top_senders(_dated_tx(spark, folder), days=2)
+    return write_lines(ranked, _output_dir(spark, "fork_top_senders_2d", folder), "rank", reports.ranked_mean_line())
 
 
 def fork_top_receivers_2d(spark: SparkSession, folder: str) -> DataFrame:
-    """Top recipients by mean value in the two days from the fork."""
-    return forks.fork_top_receivers(_tx(spark, folder), days=2)
+    """Top recipients by mean value in the two days from the fork, also written as text lines ``address,mean``."""
+    ranked = forks.fork_top_receivers(_dated_tx(spark, folder), days=2)
+    return write_lines(ranked, _output_dir(spark, "fork_top_receivers_2d", folder), "rank", reports.ranked_mean_line())
 
 
 def fork_gas_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gas price before and after the fork day."""
-    return forks.fork_gas_impact(_tx(spark, folder))
+    return forks.fork_gas_impact(_dated_tx(spark, folder))
 
 
 # Gas ----------------------------------------------------------------------
@@ -393,24 +404,28 @@ def date_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def miner_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The top-miner report as printed lines."""
-    return reports.miner_report_lines(blockplans.top_miners_by_size(_blocks(spark, folder)))
+    """The top-miner report as text lines, also written as a text folder in rank order."""
+    lines = reports.miner_report_lines(blockplans.top_miners_by_size(_blocks(spark, folder)))
+    return write_lines(lines, _output_dir(spark, "miner_report_lines", folder), "rank")
 
 
 def contract_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The top-contract report as printed lines."""
+    """The top-contract report as text lines, also written as a text folder in rank order."""
     f = LedgerFolder(spark, folder)
-    return reports.contract_report_lines(contractplans.top_contracts_by_value(f.transactions, f.contracts))
+    lines = reports.contract_report_lines(contractplans.top_contracts_by_value(f.transactions, f.contracts))
+    return write_lines(lines, _output_dir(spark, "contract_report_lines", folder), "rank")
 
 
 def wash_suspect_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The wash-trading suspect list as written lines."""
-    return reports.wash_suspect_report_lines(wash.wash_trading_suspects(_tx(spark, folder)))
+    """The wash-trading suspect list as text lines, also written as a text folder in rank order."""
+    lines = reports.wash_suspect_report_lines(wash.wash_trading_suspects(_tx(spark, folder)))
+    return write_lines(lines, _output_dir(spark, "wash_suspect_report_lines", folder), "rank")
 
 
 def key_value_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly count as key-value text lines."""
-    return reports.key_value_export(activity.monthly_transaction_count(_tx(spark, folder)))
+    """The monthly count as key-value text lines, also written as a text folder in month order."""
+    lines = reports.key_value_export(activity.monthly_transaction_count(_tx(spark, folder)))
+    return write_lines(lines, _output_dir(spark, "key_value_export", folder), "month")
 
 
 # Behaviour and graph ---------------------------------------------------------

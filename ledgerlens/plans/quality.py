@@ -18,6 +18,7 @@ from ledgerlens.sources.parse import (
     TRANSACTION_HEADER,
     block_cells,
     contract_cells,
+    split_lines,
     transaction_cells,
 )
 
@@ -68,8 +69,8 @@ def line_reasons(source: str, lines: DataFrame) -> DataFrame:
     - some numeric cell does not parse.
     """
     width, header, cells, numeric = SOURCES[source]
-    with_f = lines.select("src_file", "line_no", "line", split_fields("line").alias("f"))
-    typed = with_f.select("src_file", "line_no", "line", "f", *cells(F.col("f")))
+    with_f = split_lines(lines, "src_file", "line_no", "line")
+    typed = with_f.select("src_file", "line_no", "line", "f", *cells(F.col("f"), F.col("numbers")))
     bad = F.lit(False)
     for c in numeric:
         bad = bad | F.col(c).isNull()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import day_label, month_label, month_name, us_date, utc_day, year_text
@@ -31,6 +31,11 @@ def wash_suspect_report_lines(suspects: DataFrame) -> DataFrame:
     )
 
 
+def ranked_mean_line() -> Column:
+    """``address,mean`` of a ranked list of means, ``null`` for rows without an address."""
+    return F.concat_ws(",", F.coalesce("address", F.lit("null")), F.col("avg_value").cast("string"))
+
+
 def key_value_export(monthly_counts: DataFrame) -> DataFrame:
     """Monthly counts as ``["Month", "YYYY"]<TAB>count`` lines: ``month, line``."""
     key = F.concat(F.lit('["'), month_name("month"), F.lit('", "'), year_text("month"), F.lit('"]'))

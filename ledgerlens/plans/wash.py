@@ -40,18 +40,29 @@ def round_trip_counts(tx: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     return round_trips(transfer_legs(tx), ["address"], bucket_seconds).select("address", "round_trips")
 
 
+# Amounts are compared as multiples of this and a rest, so that no product leaves 38 digits.
+_BASE = 10**20
+
+
 def _scaled(amount: Column, factor: int) -> Column:
-    """``amount * factor`` in two comparable parts of at most 20 digits, as the product may exceed 38 digits."""
-    base = F.lit(Decimal(10**20)).cast("decimal(21,0)")
-    low = (amount % base).cast("decimal(20,0)") * F.lit(factor)
-    high = F.call_function("div", amount, base) * F.lit(factor) + F.call_function("div", low, base)
-    return F.struct(high.alias("high"), (low % base).cast("decimal(21,0)").alias("low"))
+    """``amount * factor`` as a struct of multiples of the base and the rest, which compares like the product."""
+    base = F.lit(Decimal(_BASE)).cast("decimal(21,0)")
+
+    def multiples(value: Column) -> Column:
+        # ``div`` returns a 64-bit number, large enough for a quotient of 18 digits but not for its product.
+        return F.call_function("div", value - value % base, base).cast("decimal(18,0)")
+
+    rest = (amount % base).cast("decimal(20,0)") * F.lit(Decimal(factor)).cast("decimal(9,0)")
+    high = multiples(amount) * F.lit(Decimal(factor)).cast("decimal(9,0)") + multiples(rest)
+    return F.struct(high.cast("decimal(29,0)").alias("high"), (rest % base).cast("decimal(20,0)").alias("low"))
 
 
 def within_band(received: Column, sent: Column, tolerance: float) -> Column:
-    """``(1 - t) * sent < received < (1 + t) * sent``, strictly, in exact integer arithmetic."""
+    """``(1 - t) * sent < received < (1 + t) * sent``, strictly and exactly for all amounts of up to 38 digits."""
     t = Fraction(str(tolerance))
-    return _scaled(F.abs(received - sent), t.denominator) < _scaled(sent, t.numerator)
+    # Not ``abs``: changing the sign of a decimal rounds it to 34 digits.
+    difference = F.greatest(received, sent) - F.least(received, sent)
+    return _scaled(difference, t.denominator) < _scaled(sent, t.numerator)
 
 
 def _suspects(flows: DataFrame, tolerance: float, min_round_trips: int) -> DataFrame:

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import (
     field,
+    has_stray_controls,
     null_text,
+    parse_amount,
+    parse_epoch,
+    parse_integer,
     split_fields,
-    strict_amount,
-    strict_epoch,
     strict_flag,
-    strict_integer,
     stripped,
+    with_marked_controls,
 )
 from ledgerlens.sources.landing import current_lines
 
@@ -50,6 +52,17 @@ CONTRACT_COLUMNS = [
 ]
 
 
+def split_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """The fields of each line: ``f`` as they are, ``numbers`` with stray control characters marked.
+
+    Both are the same array but for the rare lines with such characters.
+    """
+    checked = lines.select(*keep, F.col("line").alias("_line"), has_stray_controls("line").alias("_stray"))
+    numbers = split_fields(F.when(F.col("_stray"), with_marked_controls("_line")).otherwise(F.col("_line")))
+    split = checked.select(*keep, "_line", "_stray", numbers.alias("numbers"))
+    return split.select(*keep, F.when(F.col("_stray"), split_fields("_line")).otherwise(F.col("numbers")).alias("f"), "numbers")
+
+
 def typed_lines(lines: DataFrame, width: int, cells, *keep: str) -> DataFrame:
     """Typed cells of lines with exactly ``width`` fields, each line split and parsed once.
 
@@ -59,8 +72,8 @@ def typed_lines(lines: DataFrame, width: int, cells, *keep: str) -> DataFrame:
     parsed row instead of being inlined into the scan, where it would parse
     the line a second time.
     """
-    split = lines.select(*keep, split_fields("line").alias("f"))
-    row = F.struct(F.size("f").alias("_width"), *cells(F.col("f")))
+    split = split_lines(lines, *keep)
+    row = F.struct(F.size("f").alias("_width"), *cells(F.col("f"), F.col("numbers")))
     return (
         split.select(*keep, F.inline(F.array(row)))
         .where(F.col("_width") == width)
@@ -68,41 +81,41 @@ def typed_lines(lines: DataFrame, width: int, cells, *keep: str) -> DataFrame:
     )
 
 
-def transaction_cells(f: Column) -> list[Column]:
-    """Typed transaction columns from the split fields ``f`` of a 7-field line."""
+def transaction_cells(f: Column, numbers: Column) -> list[Column]:
+    """Typed transaction columns from the fields of a 7-field line."""
     return [
-        strict_integer(field(f, 0)).alias("block_number"),
+        parse_integer(field(numbers, 0)).alias("block_number"),
         field(f, 1).alias("from_address"),
         null_text(field(f, 2)).alias("to_address"),
-        strict_amount(field(f, 3)).alias("value"),
-        strict_integer(field(f, 4)).alias("gas"),
-        strict_integer(field(f, 5)).alias("gas_price"),
-        strict_epoch(field(f, 6)).alias("block_timestamp"),
+        parse_amount(field(numbers, 3)).alias("value"),
+        parse_integer(field(numbers, 4)).alias("gas"),
+        parse_integer(field(numbers, 5)).alias("gas_price"),
+        parse_epoch(field(numbers, 6)).alias("block_timestamp"),
     ]
 
 
-def block_cells(f: Column) -> list[Column]:
-    """Typed block columns from the split fields ``f`` of a 9-field line."""
+def block_cells(f: Column, numbers: Column) -> list[Column]:
+    """Typed block columns from the fields of a 9-field line."""
     return [
-        strict_integer(field(f, 0)).alias("number"),
+        parse_integer(field(numbers, 0)).alias("number"),
         field(f, 1).alias("hash"),
         field(f, 2).alias("miner"),
-        strict_amount(field(f, 3)).alias("difficulty"),
-        strict_integer(field(f, 4)).alias("size"),
-        strict_integer(field(f, 5)).alias("gas_limit"),
-        strict_integer(field(f, 6)).alias("gas_used"),
-        strict_epoch(field(f, 7)).alias("timestamp"),
-        strict_integer(field(f, 8)).alias("transaction_count"),
+        parse_amount(field(numbers, 3)).alias("difficulty"),
+        parse_integer(field(numbers, 4)).alias("size"),
+        parse_integer(field(numbers, 5)).alias("gas_limit"),
+        parse_integer(field(numbers, 6)).alias("gas_used"),
+        parse_epoch(field(numbers, 7)).alias("timestamp"),
+        parse_integer(field(numbers, 8)).alias("transaction_count"),
     ]
 
 
-def contract_cells(f: Column) -> list[Column]:
-    """Typed contract columns from the split fields ``f`` of a 5-field line."""
+def contract_cells(f: Column, numbers: Column) -> list[Column]:
+    """Typed contract columns from the fields of a 5-field line."""
     return [
         field(f, 0).alias("address"),
         strict_flag(field(f, 1)).alias("is_erc20"),
         strict_flag(field(f, 2)).alias("is_erc721"),
-        strict_integer(field(f, 3)).alias("block_number"),
+        parse_integer(field(numbers, 3)).alias("block_number"),
         stripped(field(f, 4)).alias("block_timestamp"),
     ]
 

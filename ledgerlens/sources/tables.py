@@ -14,9 +14,8 @@ from ledgerlens.sources.parse import blocks_from_lines, contracts_from_lines, tr
 class LedgerFolder:
     """The three landed line tables of a folder and their typed forms.
 
-    Each property builds a lazy DataFrame; nothing is read until an action
-    runs.  Current lines (latest landing per file) are computed once per
-    table and reused by the typed views.
+    Each property builds a lazy DataFrame.  Only the list of replaced landings
+    is read at once, by the first use of a table; the typed views share it.
     """
 
     spark: SparkSession

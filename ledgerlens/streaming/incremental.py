@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import exact_mean, exact_sum
-from ledgerlens.functions.parsing import split_fields
 from ledgerlens.functions.time import utc_day, utc_hour_start, utc_month
 from ledgerlens.operators.legs import IN, OUT, transfer_legs
 from ledgerlens.sources.parse import (
@@ -27,6 +26,7 @@ from ledgerlens.sources.parse import (
     TRANSACTION_COLUMNS,
     TRANSACTION_FIELDS,
     contract_cells,
+    split_lines,
     transaction_cells,
     typed_lines,
 )
@@ -40,10 +40,6 @@ def _zero() -> Column:
     return F.lit(0).cast("decimal(38,0)")
 
 
-def _split(batch_lines: DataFrame) -> DataFrame:
-    return batch_lines.select("src_file", "landed_at", "line_no", "line", split_fields("line").alias("f"))
-
-
 def landing_transactions(batch_lines: DataFrame) -> DataFrame:
     """Typed transactions of a batch, keeping ``landed_at``."""
     return typed_lines(batch_lines, TRANSACTION_FIELDS, transaction_cells, "src_file", "landed_at", "line_no")
@@ -52,8 +48,8 @@ def landing_transactions(batch_lines: DataFrame) -> DataFrame:
 # Ingest ------------------------------------------------------------------
 
 def _ingest_batch(batch_lines: DataFrame) -> DataFrame:
-    s = _split(batch_lines).withColumn("_ok", F.size("f") == TRANSACTION_FIELDS)
-    typed = s.select("src_file", "landed_at", "line_no", "line", "f", "_ok", *transaction_cells(F.col("f")))
+    s = split_lines(batch_lines, "src_file", "landed_at", "line_no", "line").withColumn("_ok", F.size("f") == TRANSACTION_FIELDS)
+    typed = s.select("src_file", "landed_at", "line_no", "line", "f", "_ok", *transaction_cells(F.col("f"), F.col("numbers")))
     names = TRANSACTION_COLUMNS[2:]
     ok = F.col("_ok")
     return typed.select(
@@ -180,8 +176,8 @@ def _flag_votes(c: Column, name: str) -> list[Column]:
 
 
 def _registry_partial(batch_lines: DataFrame) -> DataFrame:
-    s = _split(batch_lines).where(F.size("f") == CONTRACT_FIELDS)
-    rows = s.select(*KEYS, *contract_cells(F.col("f"))).where(F.col("address") != CONTRACT_HEADER)
+    s = split_lines(batch_lines, *KEYS).where(F.size("f") == CONTRACT_FIELDS)
+    rows = s.select(*KEYS, *contract_cells(F.col("f"), F.col("numbers"))).where(F.col("address") != CONTRACT_HEADER)
     return rows.groupBy(*KEYS, "address").agg(
         F.min("block_number").alias("block_number"),
         *_flag_votes(F.col("is_erc20"), "erc20"),
