@@ -126,3 +126,62 @@ def _small_star(sym: DataFrame) -> DataFrame:
     spokes = lower.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     hubs = m.select("a", F.col("m").alias("b"))
     return _symmetric(spokes.unionByName(hubs))
+
+
+def _spread(labels: DataFrame, edges: DataFrame, part: str, max_rounds: int) -> DataFrame:
+    """Give each node the smallest ``label`` of all nodes from which ``edges`` (``a`` to ``b``) lead to it."""
+    keys = [part, "node"]
+    changed = labels
+    for _ in range(max_rounds):
+        # Only nodes whose label has just changed have something new to pass on.
+        passed = edges.join(changed.withColumnRenamed("node", "a"), [part, "a"]).groupBy(part, F.col("b").alias("node")).agg(F.min("label").alias("_new"))
+        new = labels.join(passed, keys, "left").select(*keys, F.least("label", "_new").alias("label"), F.coalesce(F.col("_new") < F.col("label"), F.lit(False)).alias("_moved")).checkpoint()
+        labels, changed = new.drop("_moved"), new.where("_moved").drop("_moved")
+        if changed.isEmpty():
+            return labels
+    raise RuntimeError(f"labels still change after {max_rounds} rounds")
+
+
+def strong_components(edges: DataFrame, part: str, max_rounds: int = 1000) -> DataFrame:
+    """Strongly connected components with at least two nodes: ``part, node, component``.
+
+    ``edges`` has ``part, a, b`` without repeats or loops; every value of
+    ``part`` is a graph of its own, and all are worked on at once.  The
+    component is named after its smallest node.
+
+    Nodes that lack an edge in or out are taken away first, again and again.
+    Then the smallest node names spread along the edges: a name's own node and
+    all that lead back to it within the same name are one component.  The rest
+    goes on without them, keeping only edges between nodes of one name.
+    """
+    checkpoint_dir(edges.sparkSession)
+    found = None
+    edges = edges.select(part, "a", "b").checkpoint()
+    for _ in range(max_rounds):
+        size = edges.count()
+        while size:
+            starts, ends = edges.select(part, F.col("a").alias("b")).distinct(), edges.select(part, F.col("b").alias("a")).distinct()
+            edges = edges.join(starts, [part, "b"], "left_semi").join(ends, [part, "a"], "left_semi").select(part, "a", "b").checkpoint()
+            before, size = size, edges.count()
+            if size == before:
+                break
+        if not size:
+            break
+        nodes = edges.select(part, F.col("a").alias("node")).distinct()
+        names = _spread(nodes.withColumn("label", F.col("node")).checkpoint(), edges, part, max_rounds)
+        name = lambda end: names.select(part, F.col("node").alias(end), F.col("label").alias(f"_{end}"))
+        alike = edges.join(name("a"), [part, "a"]).join(name("b"), [part, "b"]).where("_a = _b").select(part, "a", "b", F.col("_a").alias("name")).checkpoint()
+        # Backwards from each name's own node: those it reaches get the label 0.
+        marks = names.select(part, "node", F.when(F.col("node") == F.col("label"), 0).otherwise(1).alias("label")).checkpoint()
+        back = _spread(marks, alike.select(part, F.col("b").alias("a"), F.col("a").alias("b")), part, max_rounds).where("label = 0")
+        whole = back.select(part, "node").join(names.withColumnRenamed("label", "component"), [part, "node"])
+        found = whole if found is None else found.unionByName(whole)
+        done = back.select(part, F.col("node").alias("a"))
+        edges = alike.drop("name").join(done, [part, "a"], "left_anti").join(done.withColumnRenamed("a", "b"), [part, "b"], "left_anti").select(part, "a", "b").checkpoint()
+    else:
+        raise RuntimeError(f"components are still missing after {max_rounds} rounds")
+    if found is None:
+        return edges.select(part, F.col("a").alias("node"), F.col("b").alias("component"))
+    sized = found.checkpoint()
+    several = sized.groupBy(part, "component").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    return sized.join(several, [part, "component"]).select(part, "node", "component")
