@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import activity, batch_reports, behavior, network
+from ledgerlens.plans import activity, batch_reports, behavior, cycles, enriched, groups, lots, network
 from ledgerlens.plans import blocks as blockplans
 from ledgerlens.plans import contracts as contractplans
 from ledgerlens.plans import forks, gas, quality, reports, wash
@@ -23,7 +23,7 @@ from ledgerlens.session import work_dir
 from ledgerlens.sources import typed_store
 from ledgerlens.sources.ingest import ingest
 from ledgerlens.sources.landing import BLOCKS, CONTRACTS, TRANSACTIONS, read_lines
-from ledgerlens.sources.sinks import write_lines
+from ledgerlens.sources.sinks import write_lines, write_table
 from ledgerlens.sources.tables import LedgerFolder
 from ledgerlens.streaming import incremental
 
@@ -243,6 +243,21 @@ def self_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return wash.self_transfers(_tx(spark, folder))
 
 
+def transfer_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers of which a similar value is back at the sender within a day, over one or two others."""
+    return cycles.transfer_cycles(_tx(spark, folder))
+
+
+def transfer_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier receipts that every sent transfer draws on, first in first out."""
+    return lots.transfer_lots(_tx(spark, folder))
+
+
+def closed_transfer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups whose members pass value round within a day and end about where they began."""
+    return groups.closed_transfer_groups(_tx(spark, folder))
+
+
 # Fork ---------------------------------------------------------------------
 
 def fork_daily_gas_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,6 +411,11 @@ def block_tx_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     return quality.block_tx_count_reconciliation(f.transactions, f.blocks)
 
 
+def monthly_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How late and re-delivered files changed each month's transaction count."""
+    return activity.monthly_count_revisions(read_lines(spark, folder, TRANSACTIONS))
+
+
 # Text reports ---------------------------------------------------------------
 
 def date_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,6 +501,15 @@ def ingest_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return ingest("contracts", read_lines(spark, folder, CONTRACTS), out)
 
 
+def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide transaction table with block and contract details; return it."""
+    f = LedgerFolder(spark, folder)
+    wide = enriched.enriched_transactions(f.transactions, f.blocks, f.contracts)
+    out = _output_dir(spark, "enriched_transactions", folder)
+    write_table(wide, out)
+    return spark.read.schema(wide.schema).parquet(out)
+
+
 def run_reference_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ten core reports; return each output's name and row count."""
     out = _output_dir(spark, "run_reference_reports", folder)

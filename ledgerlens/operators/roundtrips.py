@@ -21,7 +21,9 @@ window over the summaries, partitioned by address, stitches the buckets
 together: it supplies the leg offset, the direction of the previous bucket's
 last leg and the latest anchor before the bucket.  Only the summaries, one
 row per (address, bucket), meet in one task per address.  The bucket width
-does not change the result.
+does not change the result.  Legs without a timestamp have no time range to be
+cut by; they are cut by what orders them next: sender, recipient and the size
+of the value (their ``slot``).
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ from ledgerlens.operators.legs import IN, OUT
 DEFAULT_BUCKET_SECONDS = 3600
 
 # Bucket of legs without a timestamp; they sort after every timed leg.
-NULL_TIME_BUCKET = (1 << 62)
+NULL_TIME_BUCKET = 1 << 62
 
 
 def leg_order() -> list[Column]:
@@ -76,21 +78,25 @@ def round_trips(
         F.coalesce(F.floor(ts / bucket_seconds), F.lit(NULL_TIME_BUCKET)).alias("bucket"),
         (F.col("direction") == OUT).cast("int").alias("d"),
     )
+    digits = F.col("value").cast("string")
+    slot = F.struct("from_address", "to_address", F.length(digits).alias("digits"), F.substring(digits, 1, 3).alias("first"))
+    staged = staged.withColumn("slot", F.when(F.col("block_timestamp").isNull(), slot))
+    cut = ["bucket", "slot"]
 
     # Pass 1: within (keys, bucket), in leg order.
-    w = Window.partitionBy(*keys, "bucket").orderBy(*leg_order())
+    w = Window.partitionBy(*keys, *cut).orderBy(*leg_order())
     rn = F.row_number().over(w)
     prev_d = F.lag("d").over(w)
     local = staged.select(
-        *keys, "bucket", "d", "value", rn.alias("rn"), (prev_d.isNotNull() & (prev_d != F.col("d"))).alias("chg")
+        *keys, *cut, "d", "value", rn.alias("rn"), (prev_d.isNotNull() & (prev_d != F.col("d"))).alias("chg")
     )
     # Unchanged legs after the first; the first leg's status depends on the previous bucket.
     local = local.withColumn("nc_pos", F.when((F.col("rn") > 1) & ~F.col("chg"), F.col("rn")))
-    w_rn = Window.partitionBy(*keys, "bucket").orderBy("rn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_rn = Window.partitionBy(*keys, *cut).orderBy("rn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = local.withColumn("anchor", F.max("nc_pos").over(w_rn))
     completes_locally = F.col("anchor").isNotNull() & F.col("chg") & (F.pmod(F.col("rn") - F.col("anchor"), F.lit(2)) == 1)
 
-    summary = local.groupBy(*keys, "bucket").agg(
+    summary = local.groupBy(*keys, *cut).agg(
         F.count(F.lit(1)).alias("m"),
         F.count_if(F.col("anchor").isNull()).alias("prefix_len"),
         F.min_by("d", "rn").alias("first_d"),
@@ -105,7 +111,7 @@ def round_trips(
     )
 
     # Pass 2: stitch the bucket summaries of each key in bucket order.
-    wb = Window.partitionBy(*keys).orderBy("bucket")
+    wb = Window.partitionBy(*keys).orderBy(*cut)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     s = summary.select(
         "*",

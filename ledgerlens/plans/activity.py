@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import decimal_digits, exact_mean, exact_sum
 from ledgerlens.functions.time import utc_day, utc_month
 from ledgerlens.operators.topk import top_k
+from ledgerlens.sources.landing import landings
+from ledgerlens.sources.parse import TRANSACTION_FIELDS, transaction_cells, typed_lines
 
 DEFAULT_LARGE_VALUE = 10**22
 
@@ -238,3 +240,20 @@ def transaction_sample(tx: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     h = F.xxhash64(F.col("src_file"), F.col("line_no"), F.lit(seed))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
     return tx.where(u < F.lit(fraction))
+
+
+def monthly_count_revisions(lines: DataFrame) -> DataFrame:
+    """How each landing changed the monthly transaction counts: ``landed_at, month, tx_count, change``.
+
+    ``lines`` holds every landing of every file.  A landing adds its own
+    transactions and takes back those of the file's earlier landing.  One row
+    for each time and month whose count changed, with the new count.
+    """
+    rows = typed_lines(lines, TRANSACTION_FIELDS, transaction_cells, "src_file", "landed_at").where(F.col("block_timestamp").isNotNull())
+    counted = rows.groupBy("src_file", "landed_at", utc_month("block_timestamp").alias("month")).agg(F.count("*").alias("n"))
+    until = F.lead("landed_at").over(Window.partitionBy("src_file").orderBy("landed_at"))
+    spans = landings(lines).select("src_file", "landed_at", until.alias("until"))
+    steps = F.array(F.struct("landed_at", F.col("n").alias("change")), F.struct(F.col("until").alias("landed_at"), (-F.col("n")).alias("change")))
+    changes = counted.join(spans, ["src_file", "landed_at"]).select("month", F.inline(steps)).where(F.col("landed_at").isNotNull())
+    summed = changes.groupBy("landed_at", "month").agg(F.sum("change").alias("change")).where("change != 0")
+    return summed.select("landed_at", "month", F.sum("change").over(Window.partitionBy("month").orderBy("landed_at")).alias("tx_count"), "change")

@@ -9,6 +9,10 @@ from ledgerlens.operators.ordered import with_previous, with_running_max
 
 DEFAULT_SESSION_GAP = 86400
 
+# Recipients that a frequency sketch tracks, and the largest error of a count as a share of all rows.
+SKETCH_SIZE = 1 << 16
+SKETCH_ERROR = 3.5 / SKETCH_SIZE
+
 # Seconds per bucket when walking one sender's timestamps in order.
 SESSION_BUCKET_SECONDS = 30 * 86400
 
@@ -43,14 +47,17 @@ def address_activity_sessions(tx: DataFrame, gap: int = DEFAULT_SESSION_GAP) ->
 def heavy_hitter_receivers(tx: DataFrame, share: float = 0.01) -> DataFrame:
     """Recipients of at least ``share`` of all transactions with a recipient: ``address, est_count``.
 
-    Counts come from one aggregation with map-side combining, so the busiest
-    recipient is one partial count per task before the shuffle; the total
-    is a scalar subquery that Spark evaluates once.  The counts are exact.
+    One pass: each task keeps a sketch of its most frequent recipients, and the
+    sketches are merged.  With this size a count is off by less than 0.0001 of
+    all rows, and exact while no more than about 49,000 recipients occur.
+    Recipients closer than that to ``share`` may be listed too.
     """
-    rows = tx.where(F.col("to_address").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(F.col("to_address").alias("address")).agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.where(F.col("est_count").cast("double") >= total.cast("double") * F.lit(float(share)))
+    most = int(1 / share) + 10
+    seen = tx.where(F.col("to_address").isNotNull()).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k(to_address, {most}, {SKETCH_SIZE})").alias("top")
+    )
+    listed = seen.select("n", F.inline("top"))
+    return listed.where(F.col("count") >= (share - SKETCH_ERROR) * F.col("n")).select(F.col("item").alias("address"), F.col("count").alias("est_count"))
 
 
 def address_features(tx: DataFrame, contracts: DataFrame) -> DataFrame:

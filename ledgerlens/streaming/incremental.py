@@ -14,11 +14,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import exact_mean, exact_sum
 from ledgerlens.functions.time import utc_day, utc_hour_start, utc_month
+from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.operators.legs import IN, OUT, transfer_legs
 from ledgerlens.sources.parse import (
     CONTRACT_FIELDS,
@@ -31,7 +32,7 @@ from ledgerlens.sources.parse import (
     typed_lines,
 )
 from ledgerlens.sources.sinks import write_table
-from ledgerlens.streaming.landings import LandingStream
+from ledgerlens.streaming.landings import DEFAULT_BATCH_LANDINGS, LandingStream
 
 KEYS = ["src_file", "landed_at"]
 
@@ -65,7 +66,7 @@ def _ingest_batch(batch_lines: DataFrame) -> DataFrame:
 
 
 def incremental_ingest_transactions(
-    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
+    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = DEFAULT_BATCH_LANDINGS, max_batches: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest pending landings; returns the current typed table and quarantine.
 
@@ -104,7 +105,7 @@ def _monthly_partial(batch_lines: DataFrame) -> DataFrame:
 
 
 def stream_monthly_transaction_count(
-    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
+    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = DEFAULT_BATCH_LANDINGS, max_batches: int | None = None
 ) -> DataFrame:
     """Monthly transaction counts kept current as files land: ``month, tx_count``."""
     cur = _aggregate_stream(spark, lines, state_dir, _monthly_partial, batch_landings, max_batches)
@@ -119,7 +120,7 @@ def _hourly_partial(batch_lines: DataFrame) -> DataFrame:
 
 
 def stream_hourly_transaction_count(
-    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
+    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = DEFAULT_BATCH_LANDINGS, max_batches: int | None = None
 ) -> DataFrame:
     """Hourly counts and value totals in tumbling UTC hours: ``hour_start, tx_count, total_value``."""
     cur = _aggregate_stream(spark, lines, state_dir, _hourly_partial, batch_landings, max_batches)
@@ -138,7 +139,7 @@ def _daily_gas_partial(batch_lines: DataFrame) -> DataFrame:
 
 
 def stream_daily_gas_price(
-    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
+    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = DEFAULT_BATCH_LANDINGS, max_batches: int | None = None
 ) -> DataFrame:
     """Daily mean gas price kept current: ``day, tx_count, avg_gas_price``."""
     cur = _aggregate_stream(spark, lines, state_dir, _daily_gas_partial, batch_landings, max_batches)
@@ -156,17 +157,50 @@ def _flows_partial(batch_lines: DataFrame) -> DataFrame:
     )
 
 
+_FLOWS = ["received", "sent", "legs_in", "legs_out"]
+
+
+def _landing_changes(log: DataFrame, merged: int) -> DataFrame:
+    """Landings whose contribution has to be added (``sign`` 1) or taken back (-1) since batch ``merged``."""
+    file = Window.partitionBy("src_file")
+    earlier = F.max(F.when(F.col("batch") <= merged, F.col("landed_at"))).over(file)
+    latest = F.max("landed_at").over(file)
+    here = F.col("landed_at")
+    sign = (here == latest).cast("int") - F.coalesce((here == earlier) & (F.col("batch") <= merged), F.lit(False)).cast("int")
+    return log.select(*KEYS, "batch", sign.alias("sign")).where("sign != 0")
+
+
 def stream_address_flows(
-    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
+    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = DEFAULT_BATCH_LANDINGS, max_batches: int | None = None
 ) -> DataFrame:
-    """Per-address received and sent totals kept current as files land."""
-    cur = _aggregate_stream(spark, lines, state_dir, _flows_partial, batch_landings, max_batches)
-    return cur.groupBy("address").agg(
-        F.sum("received").alias("received"),
-        F.sum("sent").alias("sent"),
-        F.sum("legs_in").alias("legs_in"),
-        F.sum("legs_out").alias("legs_out"),
-    )
+    """Per-address received and sent totals kept current as files land.
+
+    The state has one row for each address.  A run adds what new landings
+    contribute, takes back what they replace, and writes the next version of
+    the state; of earlier landings it reads only those replaced.  A version
+    counts once its number is in the log, so a stop in between loses nothing.
+    """
+    stream = LandingStream(spark, os.path.join(state_dir, "contributions"), _flows_partial, batch_landings)
+    stream.run(lines, max_batches)
+    log, versions, finished = stream.committed(), os.path.join(state_dir, "flows"), os.path.join(state_dir, "flows_log")
+    if log is None:
+        return _flows_partial(lines.where(F.lit(False))).select("address", *_FLOWS)
+    try:
+        merged = spark.read.parquet(finished).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        merged = -1
+    last_batch = log.agg(F.max("batch")).first()[0]
+    if merged < last_batch:
+        changes = bounded_broadcast(_landing_changes(log, merged))
+        touched = [r["batch"] for r in changes.select("batch").distinct().collect()]
+        parts = spark.read.parquet(os.path.join(state_dir, "contributions", "data")).where(F.col("batch").isin(touched))
+        state = parts.join(changes, [*KEYS, "batch"]).select("address", *[(F.col(c) * F.col("sign")).cast(parts.schema[c].dataType).alias(c) for c in _FLOWS])
+        if merged >= 0:
+            state = state.unionByName(spark.read.parquet(os.path.join(versions, f"version={merged}")))
+        summed = state.groupBy("address").agg(*[F.sum(c).alias(c) for c in _FLOWS])
+        write_table(summed.where("legs_in > 0 or legs_out > 0"), os.path.join(versions, f"version={last_batch}"))
+        spark.range(1).select(F.lit(last_batch).alias("version")).write.mode("append").parquet(finished)
+    return spark.read.parquet(os.path.join(versions, f"version={last_batch}"))
 
 
 # Contract registry -----------------------------------------------------------
@@ -207,7 +241,7 @@ def registry_rows(contributions: DataFrame) -> DataFrame:
 
 
 def contract_registry_merge(
-    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = 8, max_batches: int | None = None
+    spark: SparkSession, lines: DataFrame, state_dir: str, batch_landings: int = DEFAULT_BATCH_LANDINGS, max_batches: int | None = None
 ) -> DataFrame:
     """One registry row per contract address, upserted from contract files as they land.
 

@@ -32,6 +32,9 @@ from ledgerlens.operators.broadcast import bounded_broadcast
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.sinks import write_table
 
+# Landings of one batch.  Spark spreads a batch over the cluster, so few large ones beat many small ones.
+DEFAULT_BATCH_LANDINGS = 10_000
+
 LOG = "log"
 DATA = "data"
 
@@ -49,7 +52,7 @@ class LandingStream:
     spark: SparkSession
     state_dir: str
     process: Callable[[DataFrame], DataFrame]
-    batch_landings: int = 8
+    batch_landings: int = DEFAULT_BATCH_LANDINGS
 
     def _read(self, name: str) -> DataFrame | None:
         path = os.path.join(self.state_dir, name)

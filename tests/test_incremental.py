@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from ledgerlens.sources.landing import read_lines
 from ledgerlens.sources.parse import parse_contracts, parse_transactions
 from ledgerlens.streaming import incremental
 from tests.compare import assert_same_rows
+from tests.ledger import line_table
 
 
 def _fresh_state() -> str:
@@ -60,3 +62,14 @@ def test_registry_upserts(spark, sf001):
         F.count(F.lit(1)).alias("rows"),
     )
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_flows_take_back_replaced_landings(spark):
+    """Two files, one of which lands again with other transfers, merged after every landing."""
+    day, state = dt.datetime(2019, 1, 1), _fresh_state()
+    a = line_table(spark, "a.csv", ["1,x,y,5,1,1,100", "1,y,z,3,1,1,101"], day)
+    b = line_table(spark, "b.csv", ["1,z,x,9,1,1,102"], day + dt.timedelta(days=1))
+    again = line_table(spark, "a.csv", ["1,x,y,7,1,1,100", "1,w,x,1,1,1,90"], day + dt.timedelta(days=2))
+    for lines in (a, a.unionByName(b), a.unionByName(b), a.unionByName(b).unionByName(again)):
+        got = incremental.stream_address_flows(spark, lines, state)
+        assert_same_rows(got.collect(), wash.address_flows(parse_transactions(lines)).collect())

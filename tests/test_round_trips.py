@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 from decimal import Decimal
 
 import pytest
@@ -64,3 +65,14 @@ def test_examples():
 def test_flows_balance(legs):
     out = round_trips(legs, ["address"]).agg(F.sum("legs_in"), F.sum("legs_out")).first()
     assert out[0] + out[1] == legs.count()
+
+
+def test_legs_without_a_time_are_split(spark):
+    """One address has 600 legs without a timestamp; they are walked by sender, recipient and value, in many windows."""
+    rng = random.Random(6)
+    rows = [("hub", d, f"{rng.choice('ahz')}{rng.randrange(40):02}", Decimal(rng.choice([3, 70, 1200])), None) for d in rng.choices(["in", "out"], k=600)]
+    ordered = sorted(rows, key=lambda r: ((r[2], "hub") if r[1] == "in" else ("hub", r[2])) + (r[3], r[1]))
+    table = spark.createDataFrame(rows, "address string, direction string, counterparty string, value decimal(38,0), block_timestamp bigint")
+    result = round_trips(table)
+    assert result.first()["round_trips"] == walk("".join("I" if r[1] == "in" else "O" for r in ordered))
+    assert "slot" in result._jdf.queryExecution().analyzed().toString()
