@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns what it keeps of
 ``docs``; its result is written as Parquet and read again for the next one.
-All but the last return the columns of ``documents``.  The folder also holds
-the ``labels`` and ``benchmark`` tables.
+All but the last return the columns of ``documents``, whatever their names.  The
+folder also holds the ``labels`` and ``benchmark`` tables.
+
+A NULL text reads as empty and stays NULL, a NULL id or source is a value like any
+other, and empty tables give empty results.  Of equal documents under one id one
+row stays; of near-duplicates the one with the smallest id, NULL last.
 """
 
 from __future__ import annotations
