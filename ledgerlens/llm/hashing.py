@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _RNG = np.random.default_rng(0x5EED)
-_BYTE = _RNG.integers(0, 1 << 64, 256, dtype=np.uint64)
+_BYTE = _RNG.integers(0, 1 << 64, (2, 256), dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _WHITE = np.zeros(256, dtype=bool)
@@ -47,11 +47,14 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``data[start:end]`` for each span of a byte array; equal bytes hash alike wherever they stand."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: int = 0) -> np.ndarray:
+    """Hash of ``data[start:end]`` for each span of a byte array; equal bytes hash alike wherever they stand.
+
+    The hashes of ``table`` 0 and 1 are independent of each other.
+    """
     power, inverse = _power_tables(len(data) + 1)
     prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * power[: len(data)], out=prefix[1:])
+    np.cumsum(_BYTE[table][data] * power[: len(data)], out=prefix[1:])
     return mix((prefix[ends] - prefix[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 

@@ -6,7 +6,7 @@ short substring with the smallest hash in it; equal strings have equal
 anchors, so all their occurrences meet in the group of that anchor.  Substrings
 that very many texts hold are anchors only where a string has no others: at the
 edge of a popular passage the text around it decides on the group, and strings
-inside such a passage are dealt out one by one.
+inside such a passage are compared one by one, by their hashes.
 
 1. Anchors that occur in a single text are dropped.
 2. What is left of the texts, runs of strings with the same anchor, is dealt
@@ -20,7 +20,6 @@ inside such a passage are dealt out one by one.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -138,99 +137,120 @@ def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(groups[part[0]]), part
 
 
+def _codes(anchors: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each anchor and 32 more bits of it: anchors of one group are few enough to tell apart by these."""
+    size = np.uint64(groups)
+    return (anchors % size) << np.uint64(32) | (anchors // size) & np.uint64(0xFFFFFFFF)
+
+
 def _shared_anchors(texts: DataFrame, groups: int, popular: HashSet) -> DataFrame:
-    """``part, owners, anchors``: the anchors of each text that another text has too, packed by group of texts.
+    """``part, of, anchors``: the anchors that each group of texts has in common with another one.
 
-    Texts read together settle their common anchors among themselves and send
-    each anchor on once, so a passage that very many texts share does not pile
-    up in its group.  Settled ones travel under negative group numbers.
+    A group of texts sends each of its anchors on once and without saying whose
+    it is, so a passage that very many texts share does not pile up anywhere.
+    ``anchors`` are the lower halves of the codes of anchor group ``of``.
     """
 
-    def pack(part: np.ndarray, anchors: np.ndarray, owners: np.ndarray, settled: bool) -> list[tuple]:
-        return [(-1 - g if settled else g, anchors[i].tobytes(), owners[i].tobytes()) for g, i in _by_group(part)]
-
-    def repeated(anchors: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the first of each anchor and of all anchors that occur again; a text has each of its anchors once."""
-        by = np.argsort(anchors, kind="stable")
-        same = anchors[by][1:] == anchors[by][:-1]
-        return by[np.concatenate([[True], ~same])] if len(by) else by, by[np.append(same, False) | np.append(False, same)] if len(by) else by
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.unique(_deal(text, popular)[1][2]) for text in batch["text"]]
-            anchors = np.concatenate([*found, np.empty(0, dtype=np.uint64)])
-            owners = np.repeat(batch["owner"].to_numpy(dtype=np.int64), [len(f) for f in found])
-            first, again = repeated(anchors, owners)
-            rows = pack((anchors[first] % np.uint64(groups)).astype(np.int64), anchors[first], owners[first], False)
-            rows += pack(owners[again] % groups, anchors[again], owners[again], True)
-            yield pd.DataFrame(rows, columns=["part", "anchors", "owners"])
+    def send(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
+        found = [np.unique(_codes(_deal(text, popular)[1][2], groups)) for text in table["text"]]
+        codes = np.unique(np.concatenate(found))
+        rows = [(part, key[0], codes[i].astype(np.uint32).tobytes()) for part, i in _by_group(codes >> np.uint64(32))]
+        return pd.DataFrame(rows, columns=["part", "of", "anchors"])
 
     def match(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        if key[0] < 0:
-            return table.assign(part=-1 - table["part"])
-        anchors = np.frombuffer(b"".join(table["anchors"]), dtype=np.uint64)
-        owners = np.frombuffer(b"".join(table["owners"]), dtype=np.int64)
-        _, again = repeated(anchors, owners)
-        return pd.DataFrame(pack(owners[again] % groups, anchors[again], owners[again], True), columns=["part", "anchors", "owners"]).assign(
-            part=lambda t: -1 - t["part"]
-        )
+        codes = np.frombuffer(b"".join(table["anchors"]), dtype=np.uint32)
+        senders = np.repeat(table["of"].to_numpy(), table["anchors"].str.len() // 4)
+        _, which, count = np.unique(codes, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(count[which] > 1)
+        rows = [(sender, key[0], codes[again[i]].tobytes()) for sender, i in _by_group(senders[again])]
+        return pd.DataFrame(rows, columns=["part", "of", "anchors"])
 
-    schema = "part bigint, anchors binary, owners binary"
-    return texts.select("owner", "text").mapInPandas(send, schema).groupBy("part").applyInPandas(match, schema)
+    schema = "part bigint, of bigint, anchors binary"
+    return texts.groupBy("part").applyInPandas(send, schema).groupBy("part").applyInPandas(match, schema)
 
 
 _FOUND = "part bigint, owner bigint, id bigint, start int, size int, anchor bigint, run binary"
+STRING = np.dtype([("hash", "u8"), ("other_hash", "u8"), ("owner", "i8"), ("id", "i8"), ("start", "i4")])
+
+
+def _strings(data: np.ndarray, start: np.ndarray, count: np.ndarray, owner: int, text_id: int) -> np.ndarray:
+    """The strings of some runs of a text, each known by 128 bits of hashes."""
+    found = np.empty(count.sum(), dtype=STRING)
+    places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(len(found))
+    found["hash"] = span_hashes(data, places, places + MIN_BYTES)
+    found["other_hash"] = span_hashes(data, places, places + MIN_BYTES, table=1)
+    found["owner"], found["id"], found["start"] = owner, text_id, places
+    return found
+
+
+def _in_earlier_documents(strings: np.ndarray) -> np.ndarray:
+    """Which strings also occur under a smaller id."""
+    by = np.lexsort((strings["id"], strings["other_hash"], strings["hash"]))
+    ordered = strings[by]
+    first = np.ones(len(by), dtype=bool)
+    first[1:] = (ordered["hash"][1:] != ordered["hash"][:-1]) | (ordered["other_hash"][1:] != ordered["other_hash"][:-1])
+    earlier = np.zeros(len(by), dtype=bool)
+    earlier[by] = ordered["id"] > ordered["id"][first][np.cumsum(first) - 1]
+    return earlier
 
 
 def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int, popular: HashSet) -> DataFrame:
-    """Runs with shared anchors, by group of anchors; those with popular anchors as single strings, by their own hash.
+    """Runs with shared anchors, by group of anchors.
 
     Where an earlier document of the same group of texts has an equal run, the
     stretch is known to be repeated: its ``run`` is NULL and its group negative.
+    Runs with popular anchors go as packed ``STRING`` records, by their own
+    hashes, to groups from ``groups`` on; each group of texts sends only the
+    records of its earliest document.
     """
 
     def cut(key: tuple, table: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        anchors = np.frombuffer(b"".join(known["anchors"]), dtype=np.uint64)
-        owners = np.frombuffer(b"".join(known["owners"]), dtype=np.int64)
-        by = np.argsort(owners, kind="stable")
-        anchors, owners = anchors[by], owners[by]
+        table = table.sort_values("id")
+        dealt = [_deal(text, popular) for text in table["text"]]
+        codes = [_codes(anchor, groups) for _, (_, _, anchor) in dealt]
+        values, count = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *map(np.unique, codes)]), return_counts=True)
+        others = [np.frombuffer(a, dtype=np.uint32) + (np.uint64(of) << np.uint64(32)) for of, a in zip(known["of"], known["anchors"], strict=True)]
+        common = np.isin(np.concatenate([values[:0], *codes]), np.concatenate([values[count > 1], *others]))
+        common = np.split(common, np.cumsum([len(c) for c in codes])[:-1]) if codes else []
         seen: dict[bytes, int] = {}
-        rows = []
-        for text_id, owner, text in table.sort_values("id")[["id", "owner", "text"]].itertuples(index=False):
-            mine = anchors[np.searchsorted(owners, owner) : np.searchsorted(owners, owner, side="right")]
-            if not len(mine):
-                continue
-            data, (start, count, anchor) = _deal(text, popular)
-            raw = data.tobytes()
-            repeated = []
-            for i in np.flatnonzero(np.isin(anchor, mine)):
-                first, size = int(start[i]), int(count[i]) + MIN_BYTES - 1
-                run = raw[first : first + size]
+        rows, strings = [], [np.empty(0, dtype=STRING)]
+        repeated: dict[int, list[tuple[int, int]]] = {}
+        for text_id, owner, (data, (start, size, anchor)), mine in zip(table["id"], table["owner"], dealt, common, strict=True):
+            inside = mine & (anchor >= POPULAR_ANCHOR)
+            if inside.any():
+                strings.append(_strings(data, start[inside], size[inside], owner, text_id))
+            raw = data.tobytes() if mine.any() else b""
+            for i in np.flatnonzero(mine & ~inside):
+                first, length = int(start[i]), int(size[i]) + MIN_BYTES - 1
+                run = raw[first : first + length]
                 if seen.setdefault(run, text_id) < text_id:
-                    repeated.append((first, size))
-                elif anchor[i] < POPULAR_ANCHOR:
-                    rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, size, int(anchor[i]), run))
+                    repeated.setdefault(owner, []).append((first, length))
                 else:
-                    for at in range(first, first + int(count[i])):
-                        string = raw[at : at + MIN_BYTES]
-                        if seen.setdefault(string, text_id) < text_id:
-                            repeated.append((at, MIN_BYTES))
-                        else:
-                            own = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
-                            rows.append((own % groups, owner, text_id, at, MIN_BYTES, own, string))
-            if repeated:
-                begins, ends = stretches(covered(*np.array(repeated).T, len(data)))
-                rows += [(-1 - owner % groups, owner, text_id, int(b), int(e - b), 0, None) for b, e in zip(begins, ends, strict=True)]
+                    rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, length, int(anchor[i]), run))
+        packed = np.concatenate(strings)
+        earlier = _in_earlier_documents(packed)
+        settled, rest = packed[earlier], packed[~earlier]
+        for _, i in _by_group(settled["owner"]):
+            repeated.setdefault(settled["owner"][i[0]], []).extend((start, MIN_BYTES) for start in settled["start"][i])
+        for text_id, owner, (data, _) in zip(table["id"], table["owner"], dealt, strict=True):
+            if owner in repeated:
+                begins, ends = stretches(covered(*np.array(repeated[owner]).T, len(data)))
+                rows += [(-1 - key[0], owner, text_id, int(b), int(e - b), 0, None) for b, e in zip(begins, ends, strict=True)]
+        rows += [(groups + part, 0, 0, 0, 0, 0, rest[i].tobytes()) for part, i in _by_group(rest["hash"] % np.uint64(groups))]
         return pd.DataFrame(rows, columns=["part", "owner", "id", "start", "size", "anchor", "run"])
 
-    return texts.select("owner", "id", "text", F.pmod("owner", F.lit(groups)).alias("part")).groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(cut, _FOUND)
+    return texts.groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(cut, _FOUND)
 
 
-def _repeats_in_group(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
+def _repeats_in_group(key: tuple, table: pd.DataFrame, groups: int) -> pd.DataFrame:
     """Stretches covered by maximal repeats among the runs of a group: ``owner, id, start, size``, in later documents."""
     columns = ["owner", "id", "start", "size"]
     if key[0] < 0:
         return table[columns]
+    if key[0] >= groups:
+        strings = np.frombuffer(b"".join(table["run"]), dtype=STRING)
+        later = strings[_in_earlier_documents(strings)]
+        return pd.DataFrame({"owner": later["owner"], "id": later["id"], "start": later["start"], "size": MIN_BYTES})
     least = table["id"].groupby(table["run"]).transform("min")
     whole = table[table["id"] > least][columns]
     # Equal runs are settled.  Of those left, only runs that share a string with another one need a suffix array.
@@ -291,9 +311,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     groups = max(8, size // GROUP_BYTES)
     owner = F.xxhash64("text_key").alias("owner")
     texts = first_copies(docs, keys.where("copies > 1").select("text_key", "id")).select("id", "text", owner)
+    texts = texts.withColumn("part", F.pmod("owner", F.lit(groups)))
     popular = popular_substrings(texts, size)
     runs = _runs_of_texts(texts, _shared_anchors(texts, groups, popular), groups, popular)
-    found = runs.groupBy("part").applyInPandas(_repeats_in_group, "owner bigint, id bigint, start int, size int")
+
+    def repeats(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
+        return _repeats_in_group(key, table, groups)
+
+    found = runs.groupBy("part").applyInPandas(repeats, "owner bigint, id bigint, start int, size int")
     spans = found.groupBy("owner", "id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     return (
         keys.select("text_key", "id", "copies", owner)
@@ -328,11 +353,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     columns = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
-    text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(*columns, text_key(F.col("text")).alias("_key"), id_key(F.col("doc_id")).alias("_id"))
-    marked = keyed.withColumn("_known", may_contain(known, "text_key", F.col("_key")))
-    untouched = marked.where(~F.col("_known")).select(*columns, text.cast("binary").alias("kept"), F.lit(0).alias("n_removed"), F.lit(0).alias("n_spans"))
-    joined = marked.where("_known").join(known.withColumnRenamed("text_key", "_key"), "_key", "left")
-    first_id = F.coalesce("first_id", "_id")
-    parts = F.pandas_udf(cut, "struct<kept: binary, n_removed: int, n_spans: int>")(text, F.col("_id"), first_id, F.col("spans"))
-    return untouched.unionByName(joined.withColumn("_cut", parts).select(*columns, "_cut.*"))
+    whole = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")  # keeps the names of docs apart from those below
+    keyed = docs.select(whole, text_key(F.col("text")).alias("text_key"), id_key(F.col("doc_id")).alias("id"))
+    marked = keyed.withColumn("known", may_contain(known, "text_key", F.col("text_key")))
+    text = F.coalesce("doc.text", F.lit(""))
+    untouched = marked.where("not known").select("doc.*", text.cast("binary").alias("kept"), F.lit(0).alias("n_removed"), F.lit(0).alias("n_spans"))
+    joined = marked.where("known").join(known, "text_key", "left")
+    parts = F.pandas_udf(cut, "struct<kept: binary, n_removed: int, n_spans: int>")(text, F.col("id"), F.coalesce("first_id", "id"), F.col("spans"))
+    return untouched.unionByName(joined.select("doc", parts.alias("cut")).select("doc.*", "cut.*"))

@@ -67,25 +67,36 @@ def _check_repeats(docs):
     for r in rows:
         data, mine = (r["text"] or "").encode(), last if r["doc_id"] is None else r["doc_id"]
         gone = {j for i in range(len(data) - size + 1) if first[data[i : i + size]] < mine for j in range(i, i + size)}
-        expected[r["doc_id"], bytes(b for i, b in enumerate(data) if i not in gone), len(gone)] += 1
+        spans = sum(i - 1 not in gone for i in gone)
+        expected[r["doc_id"], bytes(b for i, b in enumerate(data) if i not in gone), len(gone), spans] += 1
     got = repeated_passages.remove_repeats(docs).collect()
-    assert Counter((r["doc_id"], bytes(r["kept"]), r["n_removed"]) for r in got) == expected
+    assert Counter((r["doc_id"], bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in got) == expected
 
 
 def test_repeated_passages_match_all_strings(docs):
     _check_repeats(docs)
 
 
+def test_repeated_passages_allow_any_column_names(docs):
+    names = ["spans", "first_id", "copies", "_key", "text_key", "id", "known", "doc", "a.b", "n_spans"]
+    named = docs.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    _check_repeats(named)
+    assert repeated_passages.remove_repeats(named).columns == [*docs.columns, *names[:-1], "kept", "n_removed", "n_spans"]
+
+
 def test_no_group_takes_all_texts_around_a_popular_passage(spark):
     passage, n = " ".join(_words(40, 30)), 1500
     texts = [f"{' '.join(_words(1000 + i, 12))} {passage} {' '.join(_words(5000 + i, 12))}" for i in range(n)]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
     _check_repeats(docs)
-    dealt = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("owner"))
+    dealt = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("owner"), F.pmod(F.xxhash64("text"), F.lit(8)).alias("part"))
     popular = repeated_passages.popular_substrings(dealt, sum(map(len, texts)))
     runs = repeated_passages._runs_of_texts(dealt, repeated_passages._shared_anchors(dealt, 8, popular), 8, popular)
-    most = runs.where("run is not null").groupBy("anchor").count().agg(F.max("count")).first()[0]
+    most = runs.where("run is not null and part < 8").groupBy("anchor").count().agg(F.max("count")).first()[0]
     assert most < repeated_passages.POPULAR * repeated_passages.SAMPLED < n
+    packed = b"".join(bytes(r["run"]) for r in runs.where("part >= 8").select("run").collect())
+    strings = np.frombuffer(packed, dtype=repeated_passages.STRING)
+    assert 0 < np.unique(strings["hash"], return_counts=True)[1].max() <= 8  # one for each group of texts
 
 
 def test_near_duplicates_join_edited_texts_only(docs):
