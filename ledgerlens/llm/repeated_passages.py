@@ -169,122 +169,150 @@ def _shared_anchors(texts: DataFrame, groups: int, popular: HashSet) -> DataFram
     return texts.groupBy("part").applyInPandas(send, schema).groupBy("part").applyInPandas(match, schema)
 
 
-_FOUND = "part bigint, owner bigint, id bigint, start int, size int, anchor bigint, run binary"
-STRING = np.dtype([("hash", "u8"), ("other_hash", "u8"), ("owner", "i8"), ("id", "i8"), ("start", "i4")])
+_FOUND = "part bigint, owner bigint, id bigint, start int, size int, runs binary, content binary"
+RUN = np.dtype([("anchor", "u4"), ("start", "i4"), ("size", "i4"), ("owner", "i8"), ("id", "i8")])
+HASHES = np.dtype([("one", "u8"), ("other", "u8")])  # equal in both: equal bytes
 
 
-def _strings(data: np.ndarray, start: np.ndarray, count: np.ndarray, owner: int, text_id: int) -> np.ndarray:
-    """The strings of some runs of a text, each known by 128 bits of hashes."""
-    found = np.empty(count.sum(), dtype=STRING)
-    places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(len(found))
-    found["hash"] = span_hashes(data, places, places + MIN_BYTES)
-    found["other_hash"] = span_hashes(data, places, places + MIN_BYTES, table=1)
-    found["owner"], found["id"], found["start"] = owner, text_id, places
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each start on, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    found = np.empty(len(starts), dtype=HASHES)
+    found["one"] = span_hashes(data, starts, starts + sizes)
+    found["other"] = span_hashes(data, starts, starts + sizes, table=1)
     return found
 
 
-def _in_earlier_documents(strings: np.ndarray) -> np.ndarray:
-    """Which strings also occur under a smaller id."""
-    by = np.lexsort((strings["id"], strings["other_hash"], strings["hash"]))
-    ordered = strings[by]
+def _in_earlier_documents(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of some runs or strings also occur under a smaller id."""
+    by = np.lexsort((ids, hashes["other"], hashes["one"]))
+    ordered = hashes[by]
     first = np.ones(len(by), dtype=bool)
-    first[1:] = (ordered["hash"][1:] != ordered["hash"][:-1]) | (ordered["other_hash"][1:] != ordered["other_hash"][:-1])
+    first[1:] = (ordered["one"][1:] != ordered["one"][:-1]) | (ordered["other"][1:] != ordered["other"][:-1])
     earlier = np.zeros(len(by), dtype=bool)
-    earlier[by] = ordered["id"] > ordered["id"][first][np.cumsum(first) - 1]
+    earlier[by] = ids[by] > ids[by][first][np.cumsum(first) - 1]
     return earlier
 
 
 def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int, popular: HashSet) -> DataFrame:
-    """Runs with shared anchors, by group of anchors.
+    """Runs with shared anchors, by group of anchors, packed as ``RUN`` records and their bytes.
 
-    Where an earlier document of the same group of texts has an equal run, the
-    stretch is known to be repeated: its ``run`` is NULL and its group negative.
-    Runs with popular anchors go as packed ``STRING`` records, by their own
-    hashes, to groups from ``groups`` on; each group of texts sends only the
-    records of its earliest document.
+    Runs with popular anchors go as single strings with ``HASHES`` in place of
+    bytes, by these hashes, to groups from ``groups`` on.  Each group of texts
+    sends a run or string for its earliest document only: stretches that the
+    others repeat are known, and travel under negative group numbers.
     """
 
     def cut(key: tuple, table: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values("id")
         dealt = [_deal(text, popular) for text in table["text"]]
+        sizes = np.array([len(data) for data, _ in dealt], dtype=np.int64)
+        begins = np.cumsum(sizes) - sizes
         codes = [_codes(anchor, groups) for _, (_, _, anchor) in dealt]
         values, count = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *map(np.unique, codes)]), return_counts=True)
         others = [np.frombuffer(a, dtype=np.uint32) + (np.uint64(of) << np.uint64(32)) for of, a in zip(known["of"], known["anchors"], strict=True)]
         common = np.isin(np.concatenate([values[:0], *codes]), np.concatenate([values[count > 1], *others]))
-        common = np.split(common, np.cumsum([len(c) for c in codes])[:-1]) if codes else []
-        seen: dict[bytes, int] = {}
-        rows, strings = [], [np.empty(0, dtype=STRING)]
-        repeated: dict[int, list[tuple[int, int]]] = {}
-        for text_id, owner, (data, (start, size, anchor)), mine in zip(table["id"], table["owner"], dealt, common, strict=True):
+        ends = np.cumsum([len(c) for c in codes], dtype=np.int64)
+
+        runs, hashes, parts = [np.empty(0, dtype=RUN)], [np.empty(0, dtype=HASHES)], [np.empty(0, dtype=np.int64)]
+        text_begins = [0]
+        for i, (owner, text_id) in enumerate(zip(table["owner"], table["id"], strict=True)):
+            mine = common[ends[i] - len(codes[i]) : ends[i]]
+            if not mine.any():
+                continue
+            data, (start, strings, anchor) = dealt[i]
             inside = mine & (anchor >= POPULAR_ANCHOR)
-            if inside.any():
-                strings.append(_strings(data, start[inside], size[inside], owner, text_id))
-            raw = data.tobytes() if mine.any() else b""
-            for i in np.flatnonzero(mine & ~inside):
-                first, length = int(start[i]), int(size[i]) + MIN_BYTES - 1
-                run = raw[first : first + length]
-                if seen.setdefault(run, text_id) < text_id:
-                    repeated.setdefault(owner, []).append((first, length))
-                else:
-                    rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, length, int(anchor[i]), run))
-        packed = np.concatenate(strings)
-        earlier = _in_earlier_documents(packed)
-        settled, rest = packed[earlier], packed[~earlier]
-        for _, i in _by_group(settled["owner"]):
-            repeated.setdefault(settled["owner"][i[0]], []).extend((start, MIN_BYTES) for start in settled["start"][i])
-        for text_id, owner, (data, _) in zip(table["id"], table["owner"], dealt, strict=True):
-            if owner in repeated:
-                begins, ends = stretches(covered(*np.array(repeated[owner]).T, len(data)))
-                rows += [(-1 - key[0], owner, text_id, int(b), int(e - b), 0, None) for b, e in zip(begins, ends, strict=True)]
-        rows += [(groups + part, 0, 0, 0, 0, 0, rest[i].tobytes()) for part, i in _by_group(rest["hash"] % np.uint64(groups))]
-        return pd.DataFrame(rows, columns=["part", "owner", "id", "start", "size", "anchor", "run"])
+            edge = mine & ~inside
+            single = _ranges(start[inside], strings[inside])
+            found = np.empty(np.count_nonzero(edge) + len(single), dtype=RUN)
+            found["start"] = np.concatenate([start[edge], single])
+            found["size"] = np.concatenate([strings[edge] + MIN_BYTES - 1, np.full(len(single), MIN_BYTES)])
+            found["anchor"] = np.concatenate([codes[i][edge].astype(np.uint32), np.zeros(len(single), dtype=np.uint32)])
+            found["owner"], found["id"] = owner, text_id
+            runs.append(found)
+            text_begins.append(begins[i])
+            hashes.append(_hashes(data, found["start"].astype(np.int64), found["size"].astype(np.int64)))
+            own = (hashes[-1]["one"][len(found) - len(single) :] % np.uint64(groups)).astype(np.int64) + groups
+            parts.append(np.concatenate([(codes[i][edge] >> np.uint64(32)).astype(np.int64), own]))
+        text_of = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+        run, name, part = np.concatenate(runs), np.concatenate(hashes), np.concatenate(parts)
+        earlier = _in_earlier_documents(name, run["id"])
+
+        rows = []
+        for _, i in _by_group(np.where(earlier, text_of, 0)):
+            if earlier[i[0]]:
+                rows += [(-1 - key[0], *span, None, None) for span in _merged(run[i])]
+        data = np.concatenate([np.empty(0, dtype=np.uint8), *(data for data, _ in dealt)])
+        at = np.array(text_begins)[text_of] + run["start"]
+        rest = np.flatnonzero(~earlier)
+        for to, i in _by_group(part[rest]):
+            i = rest[i]
+            content = name[i] if to >= groups else data[_ranges(at[i], run["size"][i].astype(np.int64))]
+            rows.append((to, 0, 0, 0, 0, run[i].tobytes(), content.tobytes()))
+        return pd.DataFrame(rows, columns=["part", "owner", "id", "start", "size", "runs", "content"])
 
     return texts.groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(cut, _FOUND)
 
 
+def _merged(runs: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """``(owner, id, start, size)`` of the stretches that runs of one text cover."""
+    low = int(runs["start"].min())
+    mask = covered(runs["start"] - low, runs["size"], int((runs["start"] + runs["size"]).max()) - low)
+    return [(int(runs["owner"][0]), int(runs["id"][0]), int(b) + low, int(e - b)) for b, e in zip(*stretches(mask), strict=True)]
+
+
 def _repeats_in_group(key: tuple, table: pd.DataFrame, groups: int) -> pd.DataFrame:
     """Stretches covered by maximal repeats among the runs of a group: ``owner, id, start, size``, in later documents."""
     columns = ["owner", "id", "start", "size"]
     if key[0] < 0:
         return table[columns]
+    packed = [np.frombuffer(r, dtype=RUN) for r in table["runs"]]
+    runs = np.concatenate(packed)
     if key[0] >= groups:
-        strings = np.frombuffer(b"".join(table["run"]), dtype=STRING)
-        later = strings[_in_earlier_documents(strings)]
-        return pd.DataFrame({"owner": later["owner"], "id": later["id"], "start": later["start"], "size": MIN_BYTES})
-    least = table["id"].groupby(table["run"]).transform("min")
-    whole = table[table["id"] > least][columns]
+        later = _in_earlier_documents(np.frombuffer(b"".join(table["content"]), dtype=HASHES), runs["id"])
+        return pd.DataFrame({c: runs[c][later] for c in columns})
+    hashes = []
+    for sent, content in zip(packed, table["content"], strict=True):
+        size = sent["size"].astype(np.int64)
+        hashes.append(_hashes(np.frombuffer(content, dtype=np.uint8), np.cumsum(size) - size, size))
+    later = _in_earlier_documents(np.concatenate(hashes), runs["id"])
+    whole = pd.DataFrame({c: runs[c][later] for c in columns})
     # Equal runs are settled.  Of those left, only runs that share a string with another one need a suffix array.
-    rest = table[table["id"] == least]
-    rest = rest[rest["anchor"].duplicated(keep=False)]
-    if not rest.empty:
-        rest = rest[_share_strings(rest["run"], rest["size"].to_numpy())]
-    if rest.empty:
+    _, which, count = np.unique(runs["anchor"][~later], return_inverse=True, return_counts=True)
+    left = np.flatnonzero(~later)[count[which] > 1]
+    if not len(left):
+        return whole
+    data, size = np.frombuffer(b"".join(table["content"]), dtype=np.uint8), runs["size"].astype(np.int64)
+    place = np.cumsum(size) - size
+    left = left[_share_strings(data[_ranges(place[left], size[left])], size[left])]
+    if not len(left):
         return whole
-    sizes = rest["size"].to_numpy()
-    text = np.frombuffer(b"\0".join(rest["run"]) + b"\0", dtype=np.uint8).astype(np.int64)
+    rest, sizes = runs[left], size[left]
     ends = np.cumsum(sizes + 1) - 1
-    text[ends] = 256 + np.arange(len(ends))  # no two runs end alike
     begins = ends - sizes
+    text = np.empty(ends[-1] + 1, dtype=np.int64)
+    text[_ranges(begins, sizes)] = data[_ranges(place[left], sizes)]
+    text[ends] = 256 + np.arange(len(ends))  # no two runs end alike
     before = np.concatenate([[-1], text[:-1]])
     before[begins] = -1 - np.arange(len(begins))  # nor begin alike
     order, lcp = enhanced_suffix_array(text)
     run_of = np.repeat(np.arange(len(sizes)), sizes + 1)
-    ids, owners, starts = (rest[c].to_numpy() for c in ("id", "owner", "start"))
     places, lengths = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
     for length, low, high in maximal_repeats(order, lcp, before, MIN_BYTES):
         at = order[low : high + 1]
-        later = at[ids[run_of[at]] > ids[run_of[at]].min()]
-        places.append(later)
-        lengths.append(np.full(len(later), length))
+        repeated = at[rest["id"][run_of[at]] > rest["id"][run_of[at]].min()]
+        places.append(repeated)
+        lengths.append(np.full(len(repeated), length))
     first, last = stretches(covered(np.concatenate(places), np.concatenate(lengths), len(text)))
     run = run_of[first]
-    partly = pd.DataFrame({"owner": owners[run], "id": ids[run], "start": starts[run] + first - begins[run], "size": last - first})
+    partly = pd.DataFrame({"owner": rest["owner"][run], "id": rest["id"][run], "start": rest["start"][run] + first - begins[run], "size": last - first})
     return pd.concat([whole, partly], ignore_index=True)
 
 
-def _share_strings(runs: pd.Series, sizes: np.ndarray) -> np.ndarray:
-    """Which runs hold a string of ``MIN_BYTES`` whose hash occurs more than once."""
-    data = np.frombuffer(b"".join(runs), dtype=np.uint8)
+def _share_strings(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which runs, one after the other in ``data``, hold a string of ``MIN_BYTES`` whose hash occurs more than once."""
     counts = sizes - MIN_BYTES + 1
     run = np.repeat(np.arange(len(sizes)), counts)
     start = np.arange(counts.sum()) + run * (MIN_BYTES - 1)

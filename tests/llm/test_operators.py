@@ -92,11 +92,11 @@ def test_no_group_takes_all_texts_around_a_popular_passage(spark):
     dealt = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("owner"), F.pmod(F.xxhash64("text"), F.lit(8)).alias("part"))
     popular = repeated_passages.popular_substrings(dealt, sum(map(len, texts)))
     runs = repeated_passages._runs_of_texts(dealt, repeated_passages._shared_anchors(dealt, 8, popular), 8, popular)
-    most = runs.where("run is not null and part < 8").groupBy("anchor").count().agg(F.max("count")).first()[0]
-    assert most < repeated_passages.POPULAR * repeated_passages.SAMPLED < n
-    packed = b"".join(bytes(r["run"]) for r in runs.where("part >= 8").select("run").collect())
-    strings = np.frombuffer(packed, dtype=repeated_passages.STRING)
-    assert 0 < np.unique(strings["hash"], return_counts=True)[1].max() <= 8  # one for each group of texts
+    sent = runs.where("runs is not null").select("part", "runs", "content").collect()
+    anchors = np.concatenate([np.frombuffer(r["runs"], dtype=repeated_passages.RUN)["anchor"] + (np.uint64(r["part"]) << np.uint64(32)) for r in sent if r["part"] < 8])
+    assert np.unique(anchors, return_counts=True)[1].max() < repeated_passages.POPULAR * repeated_passages.SAMPLED < n
+    strings = np.frombuffer(b"".join(r["content"] for r in sent if r["part"] >= 8), dtype=repeated_passages.HASHES)
+    assert 0 < np.unique(strings["one"], return_counts=True)[1].max() <= 8  # one for each group of texts
 
 
 def test_near_duplicates_join_edited_texts_only(docs):
