@@ -33,6 +33,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, r"$1$2$3")
 
 
+def escape_role(role: Column) -> Column:
+    """Make a role safe between ``<|`` and ``|>``: it neither closes the mark nor reads as one of the template's own."""
+    closed = F.regexp_replace(escape(role), r"\|(\\*)>", r"|\\$1>")
+    return F.regexp_replace(closed, r"^(\\*(?:end|next))\z", r"\\$1")
+
+
+def unescape_role(role: Column) -> Column:
+    """Undo :func:`escape_role`."""
+    named = F.regexp_replace(role, r"^\\(\\*(?:end|next))\z", "$1")
+    return unescape(F.regexp_replace(named, r"\|\\(\\*)>", r"|$1>"))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row a conversation: ``conv_id, formatted, segments``.
 
@@ -44,7 +56,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     row.
     """
     turn = F.struct(
-        F.col("turn"), escape(F.coalesce("role", F.lit(""))).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text")
+        F.col("turn"), escape_role(F.coalesce("role", F.lit(""))).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text")
     )
     collected = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     numbers = F.sequence(F.lit(1), F.size("turns"))
@@ -68,10 +80,10 @@ def read_turns(formatted: Column) -> Column:
     blocks = F.filter(F.split(formatted, r"<\|end\|>"), lambda b: b != "")
 
     def turns(block: Column) -> Column:
-        # The first "|>" closes the role: an escaped role cannot hold "<|", and roles do not hold "|>".
+        # The first "|>" closes the role: an escaped role holds neither "<|" nor "|>".
         role = F.regexp_extract(block, r"(?s)^<\|(.*?)\|>", 1)
         texts = F.split(F.regexp_replace(block, r"(?s)^<\|.*?\|>", ""), r"<\|next\|>")
-        return F.transform(texts, lambda t: F.struct(unescape(role).alias("role"), unescape(t).alias("text")))
+        return F.transform(texts, lambda t: F.struct(unescape_role(role).alias("role"), unescape(t).alias("text")))
 
     return F.flatten(F.transform(blocks, turns))
 

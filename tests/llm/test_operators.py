@@ -257,6 +257,15 @@ def test_conversations_read_back(spark):
     assert got == {1: ([(role, text or "") for _, _, role, text in turns[:4]], "</s> ok"), None: ([("", "x")], "")}
 
 
+def test_any_role_reads_back(spark):
+    """Made-up roles that look like parts of the template."""
+    roles = ["end", "next", "\\end", "\\\\next", "a|>b", "|\\>", "<|end|>", "|", ">", "|>", "end\n", "<|", "\\", "endless"]
+    turns = [(i, 1, role, f"text {i}") for i, role in enumerate(roles)] + [(99, i, role, "same") for i, role in enumerate(roles)]
+    formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    got = {r["conv_id"]: [tuple(t) for t in r["t"]] for r in formatted.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("t")).collect()}
+    assert got == {**{i: [(role, f"text {i}")] for i, role in enumerate(roles)}, 99: [(role, "same") for role in roles]}
+
+
 def test_neighbours_are_exact():
     texts = [" ".join(random.Random(s).choices("abcdefghijklmnop", k=12)) for s in range(300)]
     labels = np.array([t.count("a") > 1 for t in texts], dtype=float)
