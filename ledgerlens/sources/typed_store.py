@@ -39,11 +39,14 @@ def refresh(lines: DataFrame, store: str) -> int:
     spark = lines.sparkSession
     known = _log(spark, store).select(*_LANDING, "lines")
     checkpoint_dir(spark)
-    pending = landings(lines).join(known, [*_LANDING, "lines"], "left_anti").checkpoint()
+    found = landings(lines).checkpoint()
+    pending = found.join(known, [*_LANDING, "lines"], "left_anti").checkpoint()
     n = pending.count()
     if n:
         batch = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-        new = lines.join(pending.select(*_LANDING), _LANDING, "left_semi")
+        # The landings held already are the shorter way to tell: none at first, and the lines stay where they are read.
+        held = found.join(known, [*_LANDING, "lines"], "left_semi")
+        new = anti_join_in_blocks(lines.dropna(subset=_LANDING), held, _LANDING)
         rows = typed_lines(new, TRANSACTION_FIELDS, transaction_cells, *_LANDING, "line_no")
         write_table(rows.withColumn("month", utc_month("block_timestamp")), f"{store}/data/batch={batch}", "month")
         pending.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{store}/log")

@@ -63,3 +63,19 @@ def test_typed_table_follows_the_landings(spark, tmp_path):
         got = typed_store.read_transactions(spark, store).select(*expected.columns)
         assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
     assert forks.fork_daily_gas_price(typed_store.read_transactions(spark, store)).count() == 0
+
+
+def test_lines_stay_where_they_are_read_on_their_way_to_the_typed_table(spark, tmp_path, monkeypatch):
+    landed = line_table(spark, "a.csv", ["1,0xa,0xb,5,1,1,1508112000"])
+    threshold, plans = "spark.sql.autoBroadcastJoinThreshold", []
+    write = typed_store.write_table
+    monkeypatch.setattr(typed_store, "write_table", lambda rows, *where: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *where)))
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with lines too large to be sent to every task
+    try:
+        assert typed_store.refresh(landed, str(tmp_path)) == 1
+        more = landed.unionByName(line_table(spark, "b.csv", ["2,0xa,0xb,5,1,1,1508112000"]))
+        assert typed_store.refresh(more, str(tmp_path)) == 1
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan for plan in plans), plans
