@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from ledgerlens.operators import graph
 from ledgerlens.plans import network
 from ledgerlens.sources.parse import parse_transactions
 from tests.ledger import line_table
@@ -29,6 +30,19 @@ def test_components(spark):
     }
 
 
+def test_component_search_keeps_each_link_once(spark):
+    star = spark.createDataFrame([(f"n{i}", "m") for i in range(5)], "a string, b string")
+    links = graph._small_star(graph._large_star(star))
+    assert sorted(map(tuple, links.collect())) == [(f"n{i}", "m") for i in range(5)]
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.createDataFrame([(f"n{i:03}", f"n{i + 1:03}") for i in range(60)], "a string, b string")
+    nodes = spark.createDataFrame([(f"n{i:03}",) for i in range(62)], "node string")
+    got = dict(map(tuple, graph.connected_components(nodes, chain).collect()))
+    assert got == {f"n{i:03}": "n000" for i in range(61)} | {"n061": "n061"}
+
+
 def test_pagerank_fixed_point(spark):
     got = {r.address: r.pagerank for r in network.address_pagerank(_tx(spark)).collect()}
     nodes = sorted(got)
