@@ -8,24 +8,19 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS
 from ledgerlens.session import checkpoint_dir
 
-# How many tasks the rows of one key are dealt to when both sides are shuffled.
-SPREAD = 32
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, max_broadcast: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``rows`` with the other columns of ``table``, NULL where ``key`` has no entry.
 
     ``table`` has one row for each ``key``.  A table of bounded size is
-    broadcast.  A larger one is repeated ``SPREAD`` times and each row of
-    ``rows`` asks one of the copies, so a busy key, or a missing one, never
-    meets in one task.
+    broadcast.  For a larger one both sides are shuffled: Spark would otherwise
+    trust its estimate of the size, which is far too small for parsed lines, and
+    gather the table on the driver.  Rows without a key are dealt out freely, and
+    adaptive execution splits the rows of a busy key over tasks.
     """
     checkpoint_dir(rows.sparkSession)
     known = table.where(F.col(key).isNotNull()).checkpoint()
     if known.count() <= max_broadcast:
         return rows.join(F.broadcast(known), key, "left")
-    copies = known.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    asking = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
-    # A missing key finds nothing wherever it is sent, so those rows are dealt out freely.
-    free = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.lit(0))
-    return asking.withColumn("_free", free).join(copies.withColumn("_free", F.lit(0).cast("bigint")), [key, "_copy", "_free"], "left").drop("_copy", "_free")
+    deal = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
+    return rows.withColumn("_deal", deal).join(known.withColumn("_deal", F.xxhash64(key)).hint("merge"), [key, "_deal"], "left").drop("_deal")
