@@ -36,12 +36,32 @@ _CELL = ["band", "day"]
 
 
 def _banded(tx: DataFrame, tolerance: float) -> DataFrame:
-    """Timed transfers between two addresses, once for each band and for each day on which a cycle with them may start."""
+    """Timed transfers between two addresses, for each band and day on which a cycle with them may start.
+
+    Bands and days are left out where the sender receives nothing or the
+    recipient sends nothing, so no cycle can pass.  That is found out on hashes
+    alone: a collision keeps a row too many and never loses one.
+    """
     timed = tx.where(real_transfers(tx) & F.col("block_timestamp").isNotNull() & (F.col("from_address") != F.col("to_address")))
     band = F.floor(F.log(F.col("value").cast("double")) / F.lit(math.log1p(tolerance) / 2)).cast("int")
     day = F.floor(F.col("block_timestamp") / SECONDS_PER_DAY).cast("int")
-    cells = F.array(*[F.struct((band - b).alias("band"), (day - d).alias("day"), F.lit(d == 0).alias("starts")) for b in (0, 1) for d in (0, 1)])
-    return timed.select(*_ORDER, F.col("from_address").alias("a"), F.col("to_address").alias("b"), "value", F.inline(cells))
+    rows = timed.select(*_ORDER, F.col("from_address").alias("a"), F.col("to_address").alias("b"), "value", band.alias("_band"), day.alias("_day"))
+    rows = rows.withColumn("_own", F.xxhash64("a", "b", "_band", "_day"))
+    shifts = [(b, d) for b in (0, 1) for d in (0, 1)]
+    at = [((F.col("_band") - b).alias("band"), (F.col("_day") - d).alias("day")) for b, d in shifts]
+
+    ends = F.array(*[F.struct(F.lit(1 << i).alias("cell"), F.xxhash64("a", *at[i]).alias("sender"), F.xxhash64("b", *at[i]).alias("recipient")) for i in range(len(at))])
+    edges = rows.select("_own", F.inline(ends))
+    sides = F.array(*[F.struct(F.col(end).alias("end"), F.lit(end == "sender").alias("sends")) for end in ("sender", "recipient")])
+    passing = edges.select(F.inline(sides)).groupBy("end").agg(F.bool_or("sends").alias("sends"), F.bool_or(~F.col("sends")).alias("receives"))
+    passing = passing.where("sends and receives").select("end").checkpoint()
+    for end in ("sender", "recipient"):
+        edges = edges.join(passing.withColumnRenamed("end", end), end, "left_semi")
+    open_cells = edges.groupBy("_own").agg(F.bit_or("cell").alias("_open"))
+
+    cells = F.array(*[F.struct(*at[i], F.lit(d == 0).alias("starts"), F.lit(1 << i).alias("_cell")) for i, (_, d) in enumerate(shifts)])
+    found = rows.join(open_cells, "_own").select(*_ORDER, "a", "b", "value", "_open", F.inline(cells))
+    return found.where(F.col("_open").bitwiseAND(F.col("_cell")) != 0).drop("_open", "_cell").checkpoint()
 
 
 def _next(group: list[str], hop: Column, value: Column) -> Column:

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from ledgerlens.plans.cycles import transfer_cycles
+from ledgerlens.plans.cycles import _banded, transfer_cycles
 from ledgerlens.sources.parse import parse_transactions
 from tests.ledger import line_table
 
@@ -59,3 +59,11 @@ def test_cycles_match_all_combinations(spark, max_hops):
         way = [by_line[t["line_no"]] for t in r["transfers"]]
         assert [w[3] for w in way] == r["path"] and [w[4] for w in way] == [*r["path"][1:], r["address"]]
         assert way == sorted(way)
+
+
+def test_only_transfers_that_a_cycle_can_pass_are_carried_on(spark):
+    ways = [("a", "b", 100, 0), ("b", "c", 100, 50), ("d", "a", 100, 90), ("c", "d", 900, 95), ("x", "y", 100, 10), ("y", "x", 100, 20)]
+    lines = [f"1,{a},{b},{value},1,1,{1500000000 + at}" for a, b, value, at in ways]
+    banded = _banded(parse_transactions(line_table(spark, "t.csv", lines)), 0.05)
+    # Of the first four, only the one from a to b has a sender that receives and a recipient that sends in its band.
+    assert {r["line_no"] for r in banded.collect()} == {5, 6, 1}
