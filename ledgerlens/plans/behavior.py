@@ -65,22 +65,28 @@ def address_features(tx: DataFrame, contracts: DataFrame) -> DataFrame:
 
     Columns: ``address``, transfer counts in and out, log-scaled value in and
     out, distinct counterparties, active days, the share of value received
-    and whether the address is a listed contract.  Built from two grouped
-    aggregations with map-side combining and one join with the distinct
-    contract addresses.
+    and whether the address is a listed contract.  Distinct values are counted
+    exactly, by grouping twice, so no address needs a sketch in memory.
     """
     from ledgerlens.operators.legs import IN, transfer_legs
 
     legs = transfer_legs(tx)
     zero = F.lit(0).cast("decimal(38,0)")
-    per = legs.groupBy("address").agg(
+    pairs = legs.groupBy("address", "counterparty").agg(
         F.count_if(F.col("direction") == IN).alias("legs_in"),
         F.count_if(F.col("direction") != IN).alias("legs_out"),
-        F.coalesce(F.sum(F.when(F.col("direction") == IN, F.col("value"))), zero).alias("received"),
-        F.coalesce(F.sum(F.when(F.col("direction") != IN, F.col("value"))), zero).alias("sent"),
-        F.approx_count_distinct("counterparty", 0.02).alias("counterparties"),
-        F.approx_count_distinct(F.floor(F.col("block_timestamp") / 86400), 0.02).alias("active_days"),
+        F.sum(F.when(F.col("direction") == IN, F.col("value"))).alias("received"),
+        F.sum(F.when(F.col("direction") != IN, F.col("value"))).alias("sent"),
     )
+    flows = pairs.groupBy("address").agg(
+        F.sum("legs_in").alias("legs_in"),
+        F.sum("legs_out").alias("legs_out"),
+        F.coalesce(F.sum("received"), zero).alias("received"),
+        F.coalesce(F.sum("sent"), zero).alias("sent"),
+        F.count("counterparty").alias("counterparties"),
+    )
+    days = legs.select("address", F.floor(F.col("block_timestamp") / 86400).alias("day")).distinct()
+    per = flows.join(days.groupBy("address").agg(F.count("day").alias("active_days")), "address")
     known = contracts.select("address").distinct().withColumn("is_contract", F.lit(1.0))
     total = F.col("received").cast("double") + F.col("sent").cast("double")
     return per.join(known, "address", "left").select(

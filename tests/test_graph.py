@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from ledgerlens.operators import graph
@@ -73,3 +75,13 @@ def test_behavior_clusters_cover_every_address(spark):
     assert {r.address for r in got} == legs_addresses
     assert {r.cluster for r in got} <= {0, 1}
     assert [r.is_contract for r in got if r.address == "0xb"] == [1.0]
+
+
+def test_features_count_counterparties_and_days_exactly(spark):
+    from ledgerlens.plans.behavior import address_features
+
+    lines = [f"1,hub,a{i},5,1,1,{1500000000 + i % 700 * 86400}" for i in range(3000)]
+    tx = parse_transactions(line_table(spark, "t.csv", [*lines, *lines[:10]]))
+    hub = address_features(tx, spark.createDataFrame([], "address string")).where("address = 'hub'").first()
+    assert round(math.expm1(hub["log_counterparties"])) == 3000 and round(math.expm1(hub["log_active_days"])) == 700
+    assert round(math.expm1(hub["log_legs_out"])) == 3010 and hub["log_legs_in"] == 0
