@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import SECONDS_PER_DAY
+from ledgerlens.operators.graph import passable
 from ledgerlens.operators.legs import real_transfers
 from ledgerlens.session import checkpoint_dir
 
@@ -51,13 +52,7 @@ def _banded(tx: DataFrame, tolerance: float) -> DataFrame:
     at = [((F.col("_band") - b).alias("band"), (F.col("_day") - d).alias("day")) for b, d in shifts]
 
     ends = F.array(*[F.struct(F.lit(1 << i).alias("cell"), F.xxhash64("a", *at[i]).alias("sender"), F.xxhash64("b", *at[i]).alias("recipient")) for i in range(len(at))])
-    edges = rows.select("_own", F.inline(ends))
-    sides = F.array(*[F.struct(F.col(end).alias("end"), F.lit(end == "sender").alias("sends")) for end in ("sender", "recipient")])
-    passing = edges.select(F.inline(sides)).groupBy("end").agg(F.bool_or("sends").alias("sends"), F.bool_or(~F.col("sends")).alias("receives"))
-    passing = passing.where("sends and receives").select("end").checkpoint()
-    for end in ("sender", "recipient"):
-        edges = edges.join(passing.withColumnRenamed("end", end), end, "left_semi")
-    open_cells = edges.groupBy("_own").agg(F.bit_or("cell").alias("_open"))
+    open_cells = passable(rows.select("_own", F.inline(ends))).groupBy("_own").agg(F.bit_or("cell").alias("_open"))
 
     cells = F.array(*[F.struct(*at[i], F.lit(d == 0).alias("starts"), F.lit(1 << i).alias("_cell")) for i, (_, d) in enumerate(shifts)])
     found = rows.join(open_cells, "_own").select(*_ORDER, "a", "b", "value", "_open", F.inline(cells))

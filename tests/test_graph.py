@@ -85,3 +85,8 @@ def test_features_count_counterparties_and_days_exactly(spark):
     hub = address_features(tx, spark.createDataFrame([], "address string")).where("address = 'hub'").first()
     assert round(math.expm1(hub["log_counterparties"])) == 3000 and round(math.expm1(hub["log_active_days"])) == 700
     assert round(math.expm1(hub["log_legs_out"])) == 3010 and hub["log_legs_in"] == 0
+
+
+def test_passable_edges_have_a_way_in_and_out(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (5, 1), (6, 7)], "sender int, recipient int")
+    assert {(r.sender, r.recipient) for r in graph.passable(edges).collect()} == {(1, 2), (2, 3), (3, 1)}
