@@ -143,33 +143,56 @@ def _codes(anchors: np.ndarray, groups: int) -> np.ndarray:
     return (anchors % size) << np.uint64(32) | (anchors // size) & np.uint64(0xFFFFFFFF)
 
 
+def _pairs(codes: list[np.ndarray], parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each different pair of a code and a group of texts once, by group: a row of few groups compresses well."""
+    code, part = np.concatenate(codes), np.concatenate(parts)
+    by = np.lexsort((code, part))
+    code, part = code[by], part[by]
+    first = np.ones(len(by), dtype=bool)
+    first[1:] = (code[1:] != code[:-1]) | (part[1:] != part[:-1])
+    return code[first], part[first]
+
+
 def _shared_anchors(texts: DataFrame, groups: int, popular: HashSet) -> DataFrame:
     """``part, of, anchors``: the anchors that each group of texts has in common with another one.
 
-    A group of texts sends each of its anchors on once and without saying whose
-    it is, so a passage that very many texts share does not pile up anywhere.
+    Texts are cut where they are read, so only their anchors travel.  Popular
+    anchors are left out: they count as shared anyway, and would pile up.
     ``anchors`` are the lower halves of the codes of anchor group ``of``.
     """
 
-    def send(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        found = [np.unique(_codes(_deal(text, popular)[1][2], groups)) for text in table["text"]]
-        codes = np.unique(np.concatenate(found))
-        rows = [(part, key[0], codes[i].astype(np.uint32).tobytes()) for part, i in _by_group(codes >> np.uint64(32))]
-        return pd.DataFrame(rows, columns=["part", "of", "anchors"])
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes, parts, size = [], [], 0
+
+        def packed() -> pd.DataFrame:
+            code, part = _pairs(codes, parts)
+            rows = [(group, code[i].astype(np.uint32).tobytes(), part[i].tobytes()) for group, i in _by_group(code >> np.uint64(32))]
+            return pd.DataFrame(rows, columns=["part", "anchors", "senders"])
+
+        for table in batches:
+            for text, part in zip(table["text"], table["part"], strict=True):
+                data, (_, _, anchor) = _deal(text, popular)
+                codes.append(np.unique(_codes(anchor[anchor < POPULAR_ANCHOR], groups)))
+                parts.append(np.full(len(codes[-1]), part, dtype=np.uint32))
+                size += len(data)
+                if size >= GROUP_BYTES:
+                    yield packed()
+                    codes, parts, size = [], [], 0
+        if codes:
+            yield packed()
 
     def match(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        codes = np.frombuffer(b"".join(table["anchors"]), dtype=np.uint32)
-        senders = np.repeat(table["of"].to_numpy(), table["anchors"].str.len() // 4)
-        _, which, count = np.unique(codes, return_inverse=True, return_counts=True)
+        code, part = _pairs(*([np.frombuffer(packed, dtype=np.uint32) for packed in table[c]] for c in ("anchors", "senders")))
+        _, which, count = np.unique(code, return_inverse=True, return_counts=True)
         again = np.flatnonzero(count[which] > 1)
-        rows = [(sender, key[0], codes[again[i]].tobytes()) for sender, i in _by_group(senders[again])]
+        rows = [(sender, key[0], code[again[i]].tobytes()) for sender, i in _by_group(part[again])]
         return pd.DataFrame(rows, columns=["part", "of", "anchors"])
 
-    schema = "part bigint, of bigint, anchors binary"
-    return texts.groupBy("part").applyInPandas(send, schema).groupBy("part").applyInPandas(match, schema)
+    sent = texts.select("part", "text").mapInPandas(send, "part bigint, anchors binary, senders binary")
+    return sent.groupBy("part").applyInPandas(match, "part bigint, of bigint, anchors binary")
 
 
-_FOUND = "part bigint, owner bigint, id bigint, start int, size int, anchor bigint, run binary"
+_FOUND = "part bigint, owner bigint, id bigint, start int, size int, anchor int, run binary"
 STRING = np.dtype([("hash", "u8"), ("other_hash", "u8"), ("owner", "i8"), ("id", "i8"), ("start", "i4")])
 
 
@@ -199,7 +222,7 @@ def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int, popular: Ha
 
     Where an earlier document of the same group of texts has an equal run, the
     stretch is known to be repeated: its ``run`` is NULL and its group negative.
-    Runs with popular anchors go as packed ``STRING`` records, by their own
+    Runs with popular anchors count as shared and go as packed ``STRING`` records, by their own
     hashes, to groups from ``groups`` on; each group of texts sends only the
     records of its earliest document.
     """
@@ -215,8 +238,9 @@ def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int, popular: Ha
         seen: dict[bytes, int] = {}
         rows, strings = [], [np.empty(0, dtype=STRING)]
         repeated: dict[int, list[tuple[int, int]]] = {}
-        for text_id, owner, (data, (start, size, anchor)), mine in zip(table["id"], table["owner"], dealt, common, strict=True):
-            inside = mine & (anchor >= POPULAR_ANCHOR)
+        for text_id, owner, (data, (start, size, anchor)), code, mine in zip(table["id"], table["owner"], dealt, codes, common, strict=True):
+            inside = anchor >= POPULAR_ANCHOR
+            group, short = code >> np.uint64(32), code.astype(np.uint32).view(np.int32)
             if inside.any():
                 strings.append(_strings(data, start[inside], size[inside], owner, text_id))
             raw = data.tobytes() if mine.any() else b""
@@ -226,7 +250,7 @@ def _runs_of_texts(texts: DataFrame, shared: DataFrame, groups: int, popular: Ha
                 if seen.setdefault(run, text_id) < text_id:
                     repeated.setdefault(owner, []).append((first, length))
                 else:
-                    rows.append((int(anchor[i] % np.uint64(groups)), owner, text_id, first, length, int(anchor[i]), run))
+                    rows.append((int(group[i]), owner, text_id, first, length, int(short[i]), run))
         packed = np.concatenate(strings)
         earlier = _in_earlier_documents(packed)
         settled, rest = packed[earlier], packed[~earlier]

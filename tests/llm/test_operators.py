@@ -99,6 +99,21 @@ def test_no_group_takes_all_texts_around_a_popular_passage(spark):
     assert 0 < np.unique(strings["hash"], return_counts=True)[1].max() <= 8  # one for each group of texts
 
 
+def test_search_for_shared_anchors_leaves_texts_where_they_are(spark):
+    texts = [" ".join(_words(i // 2, 40)) for i in range(12)]
+    dealt = spark.createDataFrame([(t, i % 4) for i, t in enumerate(texts)], "text string, part bigint")
+    popular = repeated_passages.HashSet(np.empty(0, dtype=np.uint64))
+    shared = repeated_passages._shared_anchors(dealt, 8, popular)
+    shuffles = shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles == 1  # of anchors
+    found = {part: set() for part in range(4)}
+    for row in shared.collect():
+        found[row["part"]] |= {row["of"] << 32 | int(a) for a in np.frombuffer(row["anchors"], dtype=np.uint32)}
+    codes = [set(repeated_passages._codes(repeated_passages._deal(t, popular)[1][2], 8).tolist()) for t in texts]
+    groups = [set().union(*codes[part::4]) for part in range(4)]
+    assert found == {part: {c for c in groups[part] if sum(c in g for g in groups) > 1} for part in range(4)}
+
+
 def test_near_duplicates_join_edited_texts_only(docs):
     classes = {(r["doc_id"], r["class_id"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {(0, 0), (1, 0), (2, 0), (15, 15), (16, 15), (None, 3), (9, 9), (10, 10)} <= classes
