@@ -9,6 +9,7 @@ in any chunk, which bounds what is broadcast.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,11 +21,16 @@ CHUNK = "_chunk"
 
 
 def range_chunks(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_chunk``, which never falls as ``order`` (the key first) rises; computed once."""
+    """Add ``_chunk``, which never falls as ``order`` (the key first) rises; computed once.
+
+    The rows are kept as Parquet in the shared checkpoint folder: neighbours in
+    the order are alike, so they take far less room than a checkpoint.
+    """
     spark = df.sparkSession
-    checkpoint_dir(spark)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/chunks-{uuid.uuid4().hex}"
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn(CHUNK, F.spark_partition_id()).checkpoint()
+    df.repartitionByRange(n, *order).withColumn(CHUNK, F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def so_far(key: str, order: Sequence[str]) -> WindowSpec:
@@ -36,10 +42,11 @@ def with_earlier_chunks(rows: DataFrame, key: str, summary: Sequence[Column], ca
     """Add what ``carry`` makes of the summaries of earlier chunks of the same key; NULL in a key's first chunk.
 
     ``carry`` gets the summaries and a window over all earlier chunks of a key,
-    and returns them with the columns to add.
+    and returns them with the columns to add.  Only rows of keys that cross a
+    border are summarised, so the others are not shuffled for it.
     """
-    summaries = rows.groupBy(key, CHUNK).agg(*summary)
-    crossing = summaries.withColumn("_chunks", F.count("*").over(Window.partitionBy(key))).where("_chunks > 1").drop("_chunks")
+    spread = rows.groupBy(key).agg(F.min(CHUNK).alias("_first"), F.max(CHUNK).alias("_last")).where("_first < _last").select(key)
+    summaries = rows.join(F.broadcast(spread), key, "left_semi").groupBy(key, CHUNK).agg(*summary)
     earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = carry(crossing, earlier).drop(*[c for c in summaries.columns if c not in (key, CHUNK)])
+    carried = carry(summaries, earlier).drop(*[c for c in summaries.columns if c not in (key, CHUNK)])
     return rows.join(F.broadcast(carried), [key, CHUNK], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict, deque
 
+from ledgerlens.operators.chunks import CHUNK, range_chunks
 from ledgerlens.plans.lots import transfer_lots
 from ledgerlens.sources.parse import parse_transactions
 from tests.ledger import line_table
@@ -44,3 +45,13 @@ def test_lots_match_a_plain_walk(spark):
     lines += ["1,a,null,100,1,1,1500000000", "1,a,b,0,1,1,1500000000", "1,b,a,100,1,1,", "1,b,b,100,1,1,1500000000"]
     got = transfer_lots(parse_transactions(line_table(spark, "t.csv", lines))).collect()
     assert Counter((*r[:5], int(r["amount"]), r["held_seconds"]) for r in got) == _plain_lots(rows)
+
+
+def test_chunks_follow_the_order_and_are_kept_as_compressed_files(spark):
+    rows = spark.range(2000).selectExpr("concat('key', id % 7) AS key", "id AS at")
+    chunked = range_chunks(rows, ["key", "at"])
+    assert chunked.inputFiles() and all(f.endswith(".parquet") for f in chunked.inputFiles())
+    found = [(r["key"], r["at"], r[CHUNK]) for r in chunked.collect()]
+    assert len(found) == 2000 and len({c for _, _, c in found}) > 1
+    chunks = [c for _, _, c in sorted(found)]
+    assert chunks == sorted(chunks)
