@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,7 @@ from ledgerlens.llm import (
     toxicity,
     url_filter,
 )
+from ledgerlens.llm.bloom import may_contain
 from ledgerlens.llm.suffix_array import enhanced_suffix_array
 
 DOCS = "doc_id bigint, text string, source string"
@@ -114,6 +116,17 @@ def test_search_for_shared_anchors_leaves_texts_where_they_are(spark):
     assert found == {part: {c for c in groups[part] if sum(c in g for g in groups) > 1} for part in range(4)}
 
 
+def test_filter_of_many_keys_is_quick_and_drops_none(spark):
+    keys = spark.range(100_000).select(F.col("id").cast("string").alias("key"))
+    asked = spark.range(90_000, 200_000).select("id", F.col("id").cast("string").alias("value"))
+    begun = time.monotonic()
+    found = asked.where(may_contain(keys, "key", F.col("value"))).groupBy((F.col("id") < 100_000).alias("held")).count()
+    counts = {r.held: r["count"] for r in found.collect()}
+    assert time.monotonic() - begun < 40  # minutes, if the time grows with the square of the keys
+    assert counts[True] == 10_000
+    assert counts.get(False, 0) < 2_000
+
+
 def test_near_duplicates_join_edited_texts_only(docs):
     classes = {(r["doc_id"], r["class_id"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {(0, 0), (1, 0), (2, 0), (15, 15), (16, 15), (None, 3), (9, 9), (10, 10)} <= classes
