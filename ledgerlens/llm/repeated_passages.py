@@ -30,14 +30,15 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.batches import use_small_batches
 from ledgerlens.llm.bloom import may_contain
 from ledgerlens.llm.copies import first_copies, id_key, text_key
-from ledgerlens.llm.hashing import HashSet, span_hashes
+from ledgerlens.llm.hashing import HashSet, span_hashes, window_hashes
 from ledgerlens.llm.suffix_array import covered, enhanced_suffix_array, stretches
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, shuffles_dropped_early
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 MAX_RUN = 64
 GROUP_BYTES = 8_000_000  # text per group of anchors, on average
+SORTED_BYTES = 50_000  # text in one suffix array, unless a single anchor has more
 SAMPLED = 32  # one text in so many is searched for popular substrings
 POPULAR = 16  # texts of the sample that hold a popular substring
 MAX_POPULAR = 4_000_000
@@ -69,8 +70,7 @@ def anchored_runs(data: np.ndarray, popular: HashSet, min_bytes: int = MIN_BYTES
 
 def _substrings(data: np.ndarray) -> np.ndarray:
     """Hashes of all substrings that can be anchors."""
-    places = np.arange(len(data) - ANCHOR_BYTES + 1)
-    return span_hashes(data, places, places + ANCHOR_BYTES)
+    return window_hashes(data, ANCHOR_BYTES)
 
 
 def popular_substrings(texts: DataFrame, size: int) -> HashSet:
@@ -284,8 +284,16 @@ def _repeats_in_group(key: tuple, table: pd.DataFrame, groups: int) -> pd.DataFr
         rest = rest[_share_strings(rest["run"], rest["size"].to_numpy())]
     if rest.empty:
         return whole
-    sizes = rest["size"].to_numpy()
-    text = np.frombuffer(b"\0".join(rest["run"]) + b"\0", dtype=np.uint8).astype(np.int64)
+    # Runs with different anchors share no string, so each suffix array takes few anchors and stays in the processor's cache.
+    rest = rest.sort_values("anchor", kind="stable")
+    offset = (rest["size"].cumsum() - rest["size"]).groupby(rest["anchor"]).transform("min")
+    return pd.concat([whole, *(_partly_repeated(runs) for _, runs in rest.groupby(offset // SORTED_BYTES))], ignore_index=True)
+
+
+def _partly_repeated(runs: pd.DataFrame) -> pd.DataFrame:
+    """Stretches of different runs that a maximal repeat covers and a smaller id also has: ``owner, id, start, size``."""
+    sizes = runs["size"].to_numpy()
+    text = np.frombuffer(b"\0".join(runs["run"]) + b"\0", dtype=np.uint8).astype(np.int64)
     ends = np.cumsum(sizes + 1) - 1
     text[ends] = 256 + np.arange(len(ends))  # no two runs end alike
     begins = ends - sizes
@@ -293,7 +301,7 @@ def _repeats_in_group(key: tuple, table: pd.DataFrame, groups: int) -> pd.DataFr
     before[begins] = -1 - np.arange(len(begins))  # nor begin alike
     order, lcp = enhanced_suffix_array(text)
     run_of = np.repeat(np.arange(len(sizes)), sizes + 1)
-    ids, owners, starts = (rest[c].to_numpy() for c in ("id", "owner", "start"))
+    ids, owners, starts = (runs[c].to_numpy() for c in ("id", "owner", "start"))
     places, lengths = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
     for length, low, high in maximal_repeats(order, lcp, before, MIN_BYTES):
         at = order[low : high + 1]
@@ -302,8 +310,7 @@ def _repeats_in_group(key: tuple, table: pd.DataFrame, groups: int) -> pd.DataFr
         lengths.append(np.full(len(later), length))
     first, last = stretches(covered(np.concatenate(places), np.concatenate(lengths), len(text)))
     run = run_of[first]
-    partly = pd.DataFrame({"owner": owners[run], "id": ids[run], "start": starts[run] + first - begins[run], "size": last - first})
-    return pd.concat([whole, partly], ignore_index=True)
+    return pd.DataFrame({"owner": owners[run], "id": ids[run], "start": starts[run] + first - begins[run], "size": last - first})
 
 
 def _share_strings(runs: pd.Series, sizes: np.ndarray) -> np.ndarray:
@@ -360,7 +367,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removals do not depend on each other.  NULL reads as an empty text; a
     NULL id counts as the largest.  ``n_spans`` counts removed stretches.
     """
-    known = repeated_spans(docs).checkpoint()
+    with shuffles_dropped_early(docs.sparkSession):
+        known = repeated_spans(docs).checkpoint()
 
     def cut(texts: pd.Series, ids: pd.Series, first_ids: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []

@@ -16,23 +16,23 @@ def enhanced_suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = len(tokens)
     if not size:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    order = np.argsort(tokens, kind="stable")
-    rank = np.empty(size, dtype=np.int64)
-    rank[order] = _group_starts(tokens[order])
+    rank, tied = _ranked(tokens)
     levels, width = [rank], 1
-    tied = np.flatnonzero(np.bincount(rank, minlength=size)[rank] > 1)
     while len(tied):
         after = np.zeros(len(tied), dtype=np.int64)
         inside = tied + width < size
         after[inside] = rank[tied[inside] + width] + 1
-        by = np.lexsort((after, rank[tied]))
-        old, new = rank[tied[by]], after[by]
-        both = _group_starts(old * (size + 1) + new)
+        # Both ranks in one number: a single sort, and ties may come in any order.
+        key = rank[tied] * (size + 1) + after
+        by = np.argsort(key)
+        ordered = key[by]
+        old = ordered // (size + 1)
+        both = _group_starts(ordered)
         rank = rank.copy()
         rank[tied[by]] = old + both - _group_starts(old)
         levels.append(rank)
         width *= 2
-        tied = tied[np.bincount(rank[tied], minlength=size)[rank[tied]] > 1]
+        tied = tied[_in_ties(by, ordered)]
     order = np.empty(size, dtype=np.int64)
     order[rank] = np.arange(size)
 
@@ -49,6 +49,23 @@ def enhanced_suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, lcp
 
 
+def _ranked(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of smaller tokens for each token, and the places of those that occur again."""
+    by = np.argsort(tokens)
+    ordered = tokens[by]
+    rank = np.empty(len(tokens), dtype=np.int64)
+    rank[by] = _group_starts(ordered)
+    return rank, np.flatnonzero(_in_ties(by, ordered))
+
+
+def _in_ties(by: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values equal another one, given the order ``by`` that sorts them and the sorted values."""
+    same = ordered[1:] == ordered[:-1]
+    tie = np.empty(len(by), dtype=bool)
+    tie[by] = np.append(same, False) | np.append(False, same)
+    return tie
+
+
 def _group_starts(values: np.ndarray) -> np.ndarray:
     """For sorted values, the index at which each one's run of equals begins."""
     first = np.concatenate([[True], values[1:] != values[:-1]])

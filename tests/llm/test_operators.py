@@ -24,6 +24,7 @@ from ledgerlens.llm import (
 )
 from ledgerlens.llm.bloom import may_contain
 from ledgerlens.llm.suffix_array import enhanced_suffix_array
+from ledgerlens.session import shuffles_dropped_early
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -127,6 +128,25 @@ def test_filter_of_many_keys_is_quick_and_drops_none(spark):
     assert counts.get(False, 0) < 2_000
 
 
+def test_shuffle_files_go_when_a_step_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "/shuffle_" in name}
+
+    known = shuffle_files()
+    with shuffles_dropped_early(spark):
+        kept = spark.range(1000).repartition(4, "id").checkpoint()
+    until = time.monotonic() + 20
+    while shuffle_files() - known and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffle_files() - known
+    assert kept.count() == 1000
+    assert spark.conf.get(setting, None) == before
+
+
 def test_near_duplicates_join_edited_texts_only(docs):
     classes = {(r["doc_id"], r["class_id"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {(0, 0), (1, 0), (2, 0), (15, 15), (16, 15), (None, 3), (9, 9), (10, 10)} <= classes
